@@ -19,7 +19,7 @@ from tabloom.plans import duckdb_text as sql
 from tabloom.spec import CONNECTIONS, VIEWING
 
 # Relative standard deviation asked of the distinct-count sketch.
-CARDINALITY_RSD = 0.01
+CARDINALITY_RSD = 0.02
 
 # Deciles: 0.1, 0.2, ..., 0.9.
 DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))

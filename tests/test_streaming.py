@@ -15,11 +15,11 @@ def _split_source(spark, scratch, table, parts):
     """Write a table as separate arrival files in a landing folder, in ingest order."""
     df = spark.read.parquet(table_path(sf_dir("0.001"), table))
     chunks = df.randomSplit([1.0] * parts, seed=7)
-    return df, [(chunk, f"{scratch}/landing/part{i}") for i, chunk in enumerate(chunks)]
+    return df, [(chunk, f"{scratch}/landing") for chunk in chunks]
 
 
 def _land(chunk, path):
-    chunk.coalesce(1).write.parquet(path)
+    chunk.coalesce(1).write.mode("append").parquet(path)
 
 
 def test_clean_stream_restart_is_exactly_once(spark, scratch):
