@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabloom.plans.jobs import scaling_metrics
+from tabloom.plans.jobs import scaling_metrics, sweep_summary
 from tabloom.sources.tables import read_table
 
 TABLE = "fit_runs"
@@ -30,3 +30,28 @@ SCALING_METRICS_SQL = (
     "CASE WHEN ref_seconds <> 0 THEN fit_seconds / ref_seconds END AS time_factor "
     "FROM ok JOIN ref ON ok.sweep_id = ref.sweep_id"
 )
+
+
+def sweep_scaling_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sweep: runs finished, largest size reached, first failure, total fit
+    time, and the exponent of fit-time growth against size."""
+    runs = read_table(
+        spark, data_dir, TABLE,
+        ["run_id", "sweep_id", "dataset", "multiplier", "est_gb", "fit_seconds", "status"],
+    )
+    return sweep_summary(runs)
+
+
+SWEEP_SCALING_SUMMARY_SQL = (
+    f"WITH once AS (SELECT DISTINCT ON (run_id) * FROM {TABLE}), "
+    "u AS (SELECT *, status = 'ok' AND fit_seconds > 0 AND est_gb > 0 AS usable FROM once) "
+    "SELECT sweep_id, max(dataset) AS dataset, "
+    "count(*) FILTER (status = 'ok') AS ok_runs, "
+    "max(multiplier) FILTER (status = 'ok') AS largest_ok_multiplier, "
+    "min(multiplier) FILTER (status IN ('failed', 'timeout')) AS first_failed_multiplier, "
+    "sum(fit_seconds) FILTER (status = 'ok') AS total_fit_seconds, "
+    "round(CASE WHEN var_pop(CASE WHEN usable THEN ln(est_gb) END) > 0 "
+    "THEN regr_slope(CASE WHEN usable THEN ln(fit_seconds) END, "
+    "CASE WHEN usable THEN ln(est_gb) END) END, 6) AS scaling_exponent "
+    "FROM u GROUP BY sweep_id"
+)

@@ -47,6 +47,7 @@ CASES = {
         viewing.enlarge_viewing_doubling, viewing.ENLARGE_VIEWING_DOUBLING_SQL,
     ),
     "scaling_metrics": (runs.sweep_metrics, runs.SCALING_METRICS_SQL),
+    "sweep_scaling_summary": (runs.sweep_scaling_summary, runs.SWEEP_SCALING_SUMMARY_SQL),
     "streaming_category_counts": (
         feeds.streaming_category_counts, feeds.STREAMING_CATEGORY_COUNTS_SQL,
     ),
