@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.operators import encoding, model, profiling
-from tabloom.operators.distribution import materialize, rebalance
 from tabloom.operators.cleaning import clean
 from tabloom.operators.scaling import first_rows, replicate
 from tabloom.plans import duckdb_text as sql
 from tabloom.plans.jobs import SWEEP_MULTIPLIERS, scaling_sweep, train_and_evaluate
-from tabloom.sources.tables import read_table
+from tabloom.plans.fitted import fit_or_load
+from tabloom.sources.tables import read_table, table_path
 from tabloom.spec import CONNECTION_FIELDS, CONNECTIONS
 
 TABLE = "net_connections"
@@ -129,13 +129,12 @@ ENLARGE_CONNECTIONS_CROSS_SQL = (
 
 
 def _fit_on_clean(spark: SparkSession, data_dir: str):
-    """Fit the label classifier on all cleaned rows (no enlargement)."""
-    cached, _ = materialize(rebalance(connections_clean(spark, data_dir)))
-    try:
-        fitted = model.fit(cached, CONNECTIONS)
-    finally:
-        cached.unpersist()
-    return fitted, connections_clean(spark, data_dir)
+    """The classifier fitted once on all cleaned rows (no enlargement), and the
+    (lazy) cleaned rows to score; scoring is a narrow projection."""
+    fitted_model = fit_or_load(
+        spark, table_path(data_dir, TABLE), CONNECTIONS, lambda: connections_clean(spark, data_dir)
+    )
+    return fitted_model, connections_clean(spark, data_dir)
 
 
 def connections_tree(spark: SparkSession, data_dir: str) -> DataFrame:

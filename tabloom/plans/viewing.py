@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from tabloom.operators import encoding, model, profiling
 from tabloom.operators.cleaning import clean, clean_typed
-from tabloom.operators.distribution import materialize, rebalance
 from tabloom.operators.scaling import double, expansion_factor, first_rows, row_count, union_all
 from tabloom.plans import duckdb_text as sql
 from tabloom.plans.jobs import scaling_sweep, train_and_evaluate
 from tabloom.sources.csv import read_csv_lines
-from tabloom.sources.tables import read_table
+from tabloom.plans.fitted import fit_or_load
+from tabloom.sources.tables import read_table, table_path
 from tabloom.spec import VIEWING
 
 log = logging.getLogger(__name__)
@@ -125,18 +125,12 @@ VIEWING_FEATURE_VECTORS_SQL = sql.feature_vectors(
 
 
 def _fit_on_clean(spark: SparkSession, data_dir: str):
-    """Fit the plan classifier on all cleaned rows (no enlargement).
-
-    The cleaned rows are spread evenly and persisted for the passes of the fit,
-    then released. Returns the model and the (unpersisted, lazy) cleaned rows
-    to score; scoring is a narrow projection, so it needs no second shuffle.
-    """
-    cached, _ = materialize(rebalance(viewing_clean(spark, data_dir)))
-    try:
-        fitted = model.fit(cached, VIEWING)
-    finally:
-        cached.unpersist()
-    return fitted, viewing_clean(spark, data_dir)
+    """The classifier fitted once on all cleaned rows (no enlargement), and the
+    (lazy) cleaned rows to score; scoring is a narrow projection."""
+    fitted_model = fit_or_load(
+        spark, table_path(data_dir, TABLE), VIEWING, lambda: viewing_clean(spark, data_dir)
+    )
+    return fitted_model, viewing_clean(spark, data_dir)
 
 
 def plan_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,3 +83,15 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     """True if ``path`` is a directory."""
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def source_fingerprint(spark: SparkSession, path: str) -> str:
+    """Size, file count and modification time of a file or folder.
+
+    Results derived from a source and stored for reuse are keyed by this, so a
+    changed source is never served a stale result.
+    """
+    fs, hpath = _fs_path(spark, path)
+    status = fs.getFileStatus(hpath)
+    summary = fs.getContentSummary(hpath)
+    return f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
