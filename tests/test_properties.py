@@ -93,3 +93,59 @@ def test_cleaning_laws(spark, rows):
     counts = lambda t: bag(t.groupBy("device_type").count().collect())
     shares = [(k, n * 3) for k, n in counts(cleaned)]
     assert counts(big) == sorted(shares, key=repr)
+
+
+NAMES = ["a", "b", "c", "x", "y"]
+field = st.one_of(
+    st.just(""),
+    st.just('""'),
+    st.text(alphabet="pq 12.N", min_size=1, max_size=5).filter(lambda t: t.strip() == t or t.strip()),
+    st.text(alphabet="pq ,1", min_size=1, max_size=5).map(lambda t: f'"{t}"'),
+)
+
+
+@st.composite
+def csv_files(draw):
+    files = []
+    for file_id in range(draw(st.integers(1, 3))):
+        header = draw(st.permutations(NAMES))[: draw(st.integers(1, len(NAMES)))]
+        lines = [",".join(header)]
+        for _ in range(draw(st.integers(0, 6))):
+            if draw(st.booleans()) and draw(st.booleans()):
+                lines.append(draw(st.sampled_from(["", "  ", "\t"])))
+                continue
+            width = draw(st.integers(1, len(header) + 2))
+            lines.append(",".join(draw(field) for _ in range(width)))
+        files.append((file_id, lines))
+    return files
+
+
+def brute_force_records(files, wanted):
+    import csv
+
+    out = []
+    for file_id, lines in files:
+        header = lines[0].split(",")
+        for line_no, line in enumerate(lines[1:], start=2):
+            if not line.strip():
+                continue
+            fields = next(csv.reader([line]))
+            values = []
+            for name in wanted:
+                pos = header.index(name) if name in header else -1
+                v = fields[pos] if 0 <= pos < len(fields) else None
+                values.append(v if v else None)
+            out.append((file_id, line_no, *values))
+    return out
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(csv_files())
+def test_csv_lines_match_python_csv(spark, files):
+    from tabloom.sources.csv import read_csv_lines
+
+    rows = [(fid, n, line) for fid, lines in files for n, line in enumerate(lines, start=1)]
+    df = spark.createDataFrame(rows, "file_id long, line_no int, line string")
+    wanted = ["a", "c", "y", "missing"]
+    got = read_csv_lines(df, wanted).collect()
+    assert bag(got) == bag(brute_force_records(files, wanted))
