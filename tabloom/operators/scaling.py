@@ -77,7 +77,9 @@ def first_rows(
     alone (each a small partial aggregation with at most ``buckets`` groups,
     refined inside the bucket that holds the cut until it holds few rows).
     The filter ``key <= cutoff`` then reaches the scan as a pushed-down
-    predicate, and only the surviving candidates are ordered and cut.
+    predicate, and only the surviving candidates are ordered and cut. When the
+    cut falls inside a single key value holding many rows, the rows below it
+    are kept whole and only the needed number of tied rows is taken.
     """
     n = int(n)
     if n <= 0:
@@ -122,5 +124,11 @@ def first_rows(
             break
         lo, hi = b_lo, b_hi
 
+    if below + chosen_rows > 2 * need + candidate_slack:
+        # The cut falls inside one key value that holds many rows: take every
+        # row below it and just enough of the tied rows, without ordering them.
+        under = df.where(k.isNull() | (k < F.lit(cutoff)))
+        ties = df.where(k == F.lit(cutoff)).limit(need - below)
+        return under.unionByName(ties).orderBy(k.asc_nulls_first())
     candidates = df.where(k.isNull() | (k <= F.lit(cutoff)))
     return candidates.orderBy(k.asc_nulls_first()).limit(n)

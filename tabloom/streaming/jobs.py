@@ -27,11 +27,18 @@ from tabloom.session import is_directory, path_exists
 from tabloom.spec import CONNECTIONS, VIEWING, FeatureSpec
 
 
-def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files taken per micro-batch, so a large backlog is processed in bounded steps.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def stream_source(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """A Parquet file stream over ``path`` (a folder that receives files, or one file).
 
     The schema is taken from the files already there; a single file is named by
-    a one-name glob, since a file stream watches folders.
+    a one-name glob, since a file stream watches folders. Files are taken
+    oldest first, at most ``max_files_per_trigger`` per micro-batch.
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)

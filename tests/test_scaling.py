@@ -101,3 +101,12 @@ def test_rebalance_leaves_well_spread_tables_alone(spark):
     df = spark.range(0, 1000, numPartitions=64)
     assert rebalance(df) is df
     assert rebalance(df, force=True).rdd.getNumPartitions() == target_partitions(spark)
+
+
+def test_first_rows_cut_inside_a_heavy_key(spark):
+    # One key value holds most rows (all identical); the cut falls inside it.
+    rows = [(k, f"v{k}") for k in range(100)] + [(50, "v50")] * 3000
+    df = spark.createDataFrame(rows, "k long, v string").repartition(5)
+    got = first_rows(df, 120, "k", buckets=8, candidate_slack=0).collect()
+    assert bag(got) == bag(_brute_first(rows, 120))
+    assert [r["k"] for r in got] == sorted(r["k"] for r in got)
