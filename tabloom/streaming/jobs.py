@@ -78,9 +78,11 @@ def clean_stream(events: DataFrame, spec: FeatureSpec = VIEWING) -> DataFrame:
 def start_clean(
     spark: SparkSession, source: str, sink: str, checkpoint: str,
     spec: FeatureSpec = VIEWING, available_now: bool = False,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Start appending cleaned rows of ``source`` to the Parquet table ``sink``."""
-    return _append(clean_stream(stream_source(spark, source), spec), sink, checkpoint, available_now)
+    events = stream_source(spark, source, max_files_per_trigger)
+    return _append(clean_stream(events, spec), sink, checkpoint, available_now)
 
 
 def run_clean(
@@ -125,9 +127,10 @@ def _write_counts(sink: str):
 def start_category_counts(
     spark: SparkSession, source: str, sink: str, checkpoint: str,
     spec: FeatureSpec = VIEWING, available_now: bool = False,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Start keeping running counts; each trigger publishes the full counts."""
-    counts = category_count_stream(stream_source(spark, source), spec)
+    counts = category_count_stream(stream_source(spark, source, max_files_per_trigger), spec)
     writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(_write_counts(sink))

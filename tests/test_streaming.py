@@ -64,3 +64,34 @@ def test_scoring_stream_uses_one_saved_model(spark, scratch):
     by_id = {}
     for r in rows:
         assert by_id.setdefault(r["conn_id"], r["prediction"]) == r["prediction"]
+
+
+def _stop_after_first_batch(query):
+    import time
+
+    deadline = time.time() + 120
+    while time.time() < deadline:
+        progress = query.recentProgress
+        if any(p.get("numInputRows", 0) > 0 for p in progress):
+            break
+        time.sleep(0.2)
+    query.stop()
+
+
+def test_stop_mid_stream_then_resume(spark, scratch):
+    df, chunks = _split_source(spark, scratch, "viewing_log", 4)
+    landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+    for chunk in chunks:
+        _land(*chunk)
+    # One file per micro-batch; stop the running query after its first batch.
+    query = jobs.start_clean(spark, landing, sink, ckpt, VIEWING, max_files_per_trigger=1)
+    _stop_after_first_batch(query)
+    out = jobs.run_clean(spark, landing, sink, ckpt, VIEWING)
+    assert bag(out.collect()) == bag(clean(df, VIEWING).collect())
+
+    counts_sink, counts_ckpt = f"{scratch}/counts", f"{scratch}/counts_ckpt"
+    query = jobs.start_category_counts(spark, landing, counts_sink, counts_ckpt, VIEWING,
+                                       max_files_per_trigger=1)
+    _stop_after_first_batch(query)
+    got = jobs.run_category_counts(spark, landing, counts_sink, counts_ckpt, VIEWING)
+    assert bag(got.collect()) == bag(jobs.category_count_stream(df, VIEWING).collect())
