@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabloom.operators.scaling import replicate
 from tabloom.session import fresh_path, remove_path
 from tabloom.spec import FeatureSpec
 
@@ -124,6 +125,27 @@ def fit(df: DataFrame, spec: FeatureSpec, settings: TreeSettings | None = None)
     return PipelineModel(stages=[indexer, assembler, tree])
 
 
+def fit_replicated(
+    base: DataFrame, copies: int, spec: FeatureSpec, settings: TreeSettings | None = None
+) -> PipelineModel:
+    """The model :func:`fit` gives on ``base`` with every row ``copies`` times.
+
+    The indexer is fitted on the enlarged rows. Encoding and assembly are
+    per-row functions, so encoding the base and then making the copies hands
+    the tree exactly the rows it would get from encoding every copy. The
+    copies are made after encoding, and only the label index and the feature
+    vector are replicated. Each of the tree's passes over its input then
+    encodes base rows only, not every copy.
+    """
+    s = settings or TreeSettings.of(spec)
+    indexer = index_categories(spec).fit(replicate(base, copies))
+    check_bins(indexer, spec, s.max_bins)
+    assembler = assemble(spec)
+    encoded = assembler.transform(indexer.transform(base)).select(spec.label_index, FEATURES)
+    tree = decision_tree(spec, s).fit(replicate(encoded, copies))
+    return PipelineModel(stages=[indexer, assembler, tree])
+
+
 def encode(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Apply only the indexer and assembler stages of a fitted model."""
     indexer, assembler = model.stages[0], model.stages[1]

@@ -16,6 +16,10 @@ from tabloom.functions import (
 )
 
 
+# All cell values below are made up for the tests: deliberately malformed text
+# of the kinds a CSV export delivers.
+
+
 def _one_col(spark, values, fn, ddl="s string"):
     df = spark.createDataFrame([(v,) for v in values], ddl)
     return [r[0] for r in df.select(fn(F.col("s"))).collect()]

@@ -10,6 +10,10 @@ from helpers import bag
 from tabloom.sources.csv import read_csv, read_csv_lines, write_csv
 
 
+# The CSV text and lines below are made up for the tests, with deliberately
+# short, long, blank and quoted records.
+
+
 def _write(path: str, text: str) -> None:
     os.makedirs(path, exist_ok=True)
     with open(os.path.join(path, "part.csv"), "w") as f:

@@ -43,6 +43,7 @@ def test_csv_job_reads_every_record(spark):
 
 
 def test_infinite_feature_fails_training(spark):
+    # Viewing rows made up for the test; one duration reads as infinity.
     rows = [(i, "Basic" if i % 2 else "Premium", "TV", "start", "HD", "1", "Drama",
              "inf" if i == 3 else str(i), "50", "30", "9.99", "True") for i in range(20)]
     cols = "view_id long, subscription_plan string, device_type string, action string, " \
@@ -65,6 +66,8 @@ def test_sweep_rows_and_estimates(spark):
 
 
 def test_scaling_metrics_reference_run(spark):
+    # Logged runs made up for the test: a failed run, a run logged twice,
+    # a zero-size reference run, a missing fit time and a NULL status.
     runs = spark.createDataFrame(
         [
             (1, 10, "viewing", 1, 0.1, 2.0, "failed"),

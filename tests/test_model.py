@@ -5,9 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import sf_dir
 from helpers import bag
 from tabloom.operators import encoding, model
-from tabloom.spec import FeatureSpec
+from tabloom.operators.scaling import replicate
+from tabloom.plans import connections
+from tabloom.spec import CONNECTIONS, FeatureSpec
 
 SPEC = FeatureSpec(name="golden", categorical=("k",), numeric=("x",), label="y", key="id")
 
@@ -112,3 +115,17 @@ def test_strict_assembly_rejects_nan(spark):
                                "id long, k string, x double, y string")
     with pytest.raises(Exception):
         model.fit(df, strict)
+
+
+def _tree_text(m):
+    # The first line carries the model's uid; the rest is the tree itself.
+    return m.stages[-1].toDebugString.split("\n", 1)[1]
+
+
+def test_fit_replicated_equals_fit_on_copies(spark):
+    base = connections.connections_base(spark, sf_dir("0.001")).drop("conn_id").repartition(3)
+    for copies in (1, 5):
+        plain = model.fit(replicate(base, copies), CONNECTIONS)
+        pushed = model.fit_replicated(base, copies, CONNECTIONS)
+        assert pushed.stages[0].labelsArray == plain.stages[0].labelsArray
+        assert _tree_text(pushed) == _tree_text(plain)

@@ -37,6 +37,7 @@ def expected_double(text: str | None) -> float | None:
     return None
 
 
+# Generated cell text is made up for the tests and deliberately malformed.
 texts = st.one_of(
     st.none(),
     st.text(alphabet="0123456789+-.eEdf ,$%na", max_size=8),
