@@ -22,6 +22,7 @@ JOBS = {
     "viewing_column_profile": viewing.viewing_column_profile,
     "viewing_category_vocabulary": viewing.viewing_category_vocabulary,
     "viewing_label_index": viewing.viewing_label_index,
+    "viewing_label_variants": viewing.viewing_label_variants,
     "viewing_feature_vectors": viewing.viewing_feature_vectors,
     "viewing_csv_ingest": viewing.viewing_csv_ingest,
     "viewing_union_sources": viewing.viewing_union_sources,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloom.functions.casts import is_infinite, lenient_boolean, lenient_double
@@ -155,3 +155,26 @@ def boolean_audit(df: DataFrame, col: str) -> DataFrame:
         F.when(as_bool, F.lit(1.0)).otherwise(F.lit(0.0)).alias("num"),
         "rows",
     )
+
+
+def spelling_variants(df: DataFrame, col: str) -> DataFrame:
+    """Values of a text column grouped by their case- and space-insensitive form.
+
+    One row per distinct raw value (NULL as one row): raw_value, normalized
+    (lower-cased, trimmed), canonical_value (the most frequent raw spelling of
+    that normalized form, ties by ascending value), rows, is_canonical.
+    Counting is one partial aggregation; the ranking runs on the counts only.
+    """
+    counts = df.groupBy(F.col(col).alias("raw_value")).agg(F.count(F.lit(1)).alias("rows"))
+    normalized = F.lower(F.trim(F.col("raw_value")))
+    ranked = Window.partitionBy("normalized").orderBy(F.desc("rows"), F.asc("raw_value"))
+    out = counts.withColumn("normalized", normalized).withColumn(
+        "canonical_value", F.first("raw_value").over(ranked)
+    )
+    return out.select(
+        "raw_value",
+        "normalized",
+        "canonical_value",
+        "rows",
+        F.coalesce(F.col("raw_value") == F.col("canonical_value"), F.lit(True)).alias("is_canonical"),
+    )

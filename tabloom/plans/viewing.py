@@ -251,3 +251,20 @@ def viewing_scaling_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the plan classifier on a 50,000-row base enlarged 1 to 32 times."""
     base = viewing_base(spark, data_dir).drop(VIEWING.key)
     return scaling_sweep(base, VIEWING, multipliers=VIEWING_SWEEP_MULTIPLIERS)
+
+
+def viewing_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscription plan labels that differ only in case or surrounding space,
+    with the spelling each would merge into (its most frequent variant)."""
+    labels = read_table(spark, data_dir, TABLE, [VIEWING.label])
+    return profiling.spelling_variants(labels, VIEWING.label)
+
+
+VIEWING_LABEL_VARIANTS_SQL = (
+    f"WITH c AS (SELECT {VIEWING.label} AS raw_value, count(*) AS rows FROM {TABLE} GROUP BY 1), "
+    "n AS (SELECT *, lower(trim(raw_value)) AS normalized FROM c), "
+    "r AS (SELECT *, first(raw_value) OVER (PARTITION BY normalized "
+    "ORDER BY rows DESC, raw_value ASC NULLS FIRST) AS canonical_value FROM n) "
+    "SELECT raw_value, normalized, canonical_value, rows, "
+    "coalesce(raw_value = canonical_value, true) AS is_canonical FROM r"
+)

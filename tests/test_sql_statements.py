@@ -26,6 +26,7 @@ CASES = {
         connections.CONNECTIONS_CATEGORY_VOCABULARY_SQL,
     ),
     "viewing_label_index": (viewing.viewing_label_index, viewing.VIEWING_LABEL_INDEX_SQL),
+    "viewing_label_variants": (viewing.viewing_label_variants, viewing.VIEWING_LABEL_VARIANTS_SQL),
     "connections_label_index": (
         connections.connections_label_index, connections.CONNECTIONS_LABEL_INDEX_SQL,
     ),
