@@ -85,12 +85,20 @@ def start_clean(
     return _append(clean_stream(events, spec), sink, checkpoint, available_now)
 
 
+def _sink_table(spark: SparkSession, sink: str, schema) -> DataFrame:
+    """The sink's committed rows, or an empty table if nothing was written yet."""
+    if path_exists(spark, sink):
+        return spark.read.schema(schema).parquet(sink)
+    return spark.createDataFrame([], schema)
+
+
 def run_clean(
     spark: SparkSession, source: str, sink: str, checkpoint: str, spec: FeatureSpec = VIEWING
 ) -> DataFrame:
     """Clean everything that has arrived, then return the whole sink table."""
-    _finish(start_clean(spark, source, sink, checkpoint, spec, available_now=True))
-    return spark.read.parquet(sink)
+    query = start_clean(spark, source, sink, checkpoint, spec, available_now=True)
+    _finish(query)
+    return _sink_table(spark, sink, clean_stream(stream_source(spark, source), spec).schema)
 
 
 # ---------------------------------------------------------- category counts
@@ -140,9 +148,14 @@ def start_category_counts(
     return writer.start()
 
 
+COUNTS_SCHEMA = "column_name string, value string, rows bigint"
+
+
 def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The counts published by the latest trigger."""
-    table = spark.read.parquet(sink)
+    """The counts published by the latest trigger (empty before the first one)."""
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    table = spark.read.schema(f"{COUNTS_SCHEMA}, batch_id bigint").parquet(sink)
     latest = table.agg(F.max("batch_id").alias("b")).first()["b"]
     return table.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
 
@@ -210,4 +223,4 @@ def run_scoring(
 ) -> DataFrame:
     """Score everything that has arrived, then return the whole sink table."""
     _finish(start_scoring(spark, source, sink, checkpoint, fitted, spec, available_now=True))
-    return spark.read.parquet(sink)
+    return _sink_table(spark, sink, score_stream(stream_source(spark, source), fitted, spec).schema)

@@ -95,3 +95,13 @@ def test_stop_mid_stream_then_resume(spark, scratch):
     _stop_after_first_batch(query)
     got = jobs.run_category_counts(spark, landing, counts_sink, counts_ckpt, VIEWING)
     assert bag(got.collect()) == bag(jobs.category_count_stream(df, VIEWING).collect())
+
+
+def test_streams_over_a_source_with_no_rows(spark, scratch):
+    df = spark.read.parquet(table_path(sf_dir("0.001"), "viewing_log")).limit(0)
+    landing = f"{scratch}/landing"
+    df.write.parquet(landing)
+    out = jobs.run_clean(spark, landing, f"{scratch}/sink", f"{scratch}/ckpt", VIEWING)
+    assert out.count() == 0 and out.columns == list(VIEWING.clean_columns())
+    counts = jobs.run_category_counts(spark, landing, f"{scratch}/c", f"{scratch}/cc", VIEWING)
+    assert counts.count() == 0
