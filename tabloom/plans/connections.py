@@ -174,6 +174,7 @@ def connections_train_and_evaluate(
 
 def connections_scaling_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sweep: a 50,000-row cleaned base enlarged 1 to 256 times, a fresh
-    fit at every size, each fit timed alone."""
+    fit at every size, each fit timed alone. An untimed fit on the base runs
+    first, so the first timed fit does not carry JVM warm-up."""
     base = connections_base(spark, data_dir).drop(CONNECTIONS.key)
-    return scaling_sweep(base, CONNECTIONS, multipliers=SWEEP_MULTIPLIERS)
+    return scaling_sweep(base, CONNECTIONS, multipliers=SWEEP_MULTIPLIERS, warm_up=True)

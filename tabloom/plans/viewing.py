@@ -248,9 +248,10 @@ def viewing_base(spark: SparkSession, data_dir: str, n: int = SWEEP_BASE_ROWS) -
 
 
 def viewing_scaling_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit the plan classifier on a 50,000-row base enlarged 1 to 32 times."""
+    """Refit the plan classifier on a 50,000-row base enlarged 1 to 32 times
+    (after an untimed warm-up fit on the base)."""
     base = viewing_base(spark, data_dir).drop(VIEWING.key)
-    return scaling_sweep(base, VIEWING, multipliers=VIEWING_SWEEP_MULTIPLIERS)
+    return scaling_sweep(base, VIEWING, multipliers=VIEWING_SWEEP_MULTIPLIERS, warm_up=True)
 
 
 def viewing_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
