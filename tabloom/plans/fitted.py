@@ -10,6 +10,7 @@ spec and the tree settings, so a changed source or setting gets a new fit.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
@@ -17,7 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.operators import model
 from tabloom.operators.distribution import materialize, rebalance
-from tabloom.session import path_exists, source_fingerprint, stable_path
+from tabloom.session import (
+    path_exists,
+    publish,
+    remove_path,
+    source_fingerprint,
+    stable_path,
+)
 from tabloom.spec import FeatureSpec
 
 # Bumped whenever the fitting code changes, so older saved models are not reused.
@@ -48,11 +55,19 @@ def fit_or_load(
         fitted = model.fit(cached, spec, s)
     finally:
         cached.unpersist()
-    try:
-        fitted.write().save(path)
-    except Exception:
-        if not path_exists(spark, f"{path}/metadata"):
-            raise
-        # Another job saved the same model first; use that one.
-        return PipelineModel.load(path)
-    return fitted
+    return save_once(spark, fitted, path)
+
+
+def save_once(spark: SparkSession, fitted: PipelineModel, path: str) -> PipelineModel:
+    """Save ``fitted`` at ``path`` unless a model is already there; return the
+    model stored at ``path``.
+
+    The model is written to a fresh folder first and then renamed into place,
+    so a job that dies while saving never leaves a half-written model behind.
+    """
+    staged = f"{path}.staged-{uuid.uuid4().hex}"
+    fitted.write().save(staged)
+    if publish(spark, staged, path):
+        return fitted
+    remove_path(spark, staged)
+    return PipelineModel.load(path)

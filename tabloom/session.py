@@ -95,3 +95,18 @@ def source_fingerprint(spark: SparkSession, path: str) -> str:
     status = fs.getFileStatus(hpath)
     summary = fs.getContentSummary(hpath)
     return f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
+
+
+def publish(spark: SparkSession, staged: str, path: str) -> bool:
+    """Move a fully written ``staged`` folder to ``path`` in one rename.
+
+    Readers see either nothing or the whole folder. Returns False (leaving
+    ``staged`` in place) when ``path`` already exists, e.g. because another
+    job published the same result first.
+    """
+    fs, target = _fs_path(spark, path)
+    _, source = _fs_path(spark, staged)
+    fs.mkdirs(target.getParent())
+    if fs.exists(target):
+        return False
+    return bool(fs.rename(source, target))

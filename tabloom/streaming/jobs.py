@@ -23,6 +23,7 @@ from tabloom.functions.casts import fill_categorical_value
 from tabloom.operators import model as models
 from tabloom.operators.cleaning import clean
 from tabloom.operators.distribution import materialize, rebalance
+from tabloom.plans.fitted import save_once
 from tabloom.session import is_directory, path_exists
 from tabloom.spec import CONNECTIONS, VIEWING, FeatureSpec
 
@@ -186,8 +187,7 @@ def fitted_once(
         fitted = models.fit(rows, spec)
     finally:
         rows.unpersist()
-    fitted.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    return save_once(spark, fitted, path)
 
 
 def score_stream(events: DataFrame, fitted: PipelineModel, spec: FeatureSpec = CONNECTIONS) -> DataFrame:

@@ -129,3 +129,15 @@ def test_fit_replicated_equals_fit_on_copies(spark):
         pushed = model.fit_replicated(base, copies, CONNECTIONS)
         assert pushed.stages[0].labelsArray == plain.stages[0].labelsArray
         assert _tree_text(pushed) == _tree_text(plain)
+
+
+def test_save_once_keeps_the_first_model(spark, golden, fitted, scratch):
+    from tabloom.plans.fitted import save_once
+    from tabloom.session import path_exists
+
+    path = f"{scratch}/model"
+    assert _tree_text(save_once(spark, fitted, path)) == _tree_text(fitted)
+    shallow = model.fit(golden, SPEC, model.TreeSettings(max_depth=1))
+    kept = save_once(spark, shallow, path)
+    assert _tree_text(kept) == _tree_text(fitted) != _tree_text(shallow)
+    assert path_exists(spark, f"{path}/metadata")
