@@ -88,7 +88,7 @@ def decision_tree(spec: FeatureSpec, settings: TreeSettings | None = None) -> De
     )
 
 
-def build_pipeline(spec: FeatureSpec, settings: TreeSettings | None = None) -> Pipeline:
+def unfitted_model(spec: FeatureSpec, settings: TreeSettings | None = None) -> Pipeline:
     """The unfitted three-stage model of a spec."""
     return Pipeline(stages=[index_categories(spec), assemble(spec), decision_tree(spec, settings)])
 
