@@ -141,3 +141,33 @@ def test_save_once_keeps_the_first_model(spark, golden, fitted, scratch):
     kept = save_once(spark, shallow, path)
     assert _tree_text(kept) == _tree_text(fitted) != _tree_text(shallow)
     assert path_exists(spark, f"{path}/metadata")
+
+
+def test_lenient_assembly_turns_null_into_nan(spark):
+    import math
+
+    spec = FeatureSpec(name="l", categorical=(), numeric=("x", "z"), label="y")
+    df = spark.createDataFrame([(1.0, None, "a")], "x double, z double, y string")
+    row = model.assemble(spec).transform(df).first()
+    assert row["features"][0] == 1.0 and math.isnan(row["features"][1])
+
+
+@pytest.mark.parametrize("values, fits", [(31, True), (32, False)])
+def test_bin_limit_boundary(spark, values, fits):
+    rows = [(i, f"c{i % values}", float(i % 3), "a" if i % 2 else "b") for i in range(values * 2)]
+    df = spark.createDataFrame(rows, "id long, k string, x double, y string")
+    if fits:
+        assert model.fit(df, SPEC).stages[-1].numFeatures == 2
+    else:
+        with pytest.raises(ValueError, match="k"):
+            model.fit(df, SPEC)
+
+
+def test_replication_keeps_vocabularies_and_accuracy(spark, golden, fitted):
+    big = replicate(golden, 4)
+    small_vocab = {(r["column_name"], r["value"], r["idx"]) for r in encoding.vocabulary(golden, ["k", "y"]).collect()}
+    big_vocab = {(r["column_name"], r["value"], r["idx"]) for r in encoding.vocabulary(big, ["k", "y"]).collect()}
+    assert small_vocab == big_vocab
+    assert model.accuracy(model.predict(fitted, big), SPEC.label_index) == model.accuracy(
+        model.predict(fitted, golden), SPEC.label_index
+    )
