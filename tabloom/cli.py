@@ -52,6 +52,7 @@ JOBS = {
     "approx_feature_quantiles": checks.approx_feature_quantiles,
     "scaling_metrics": runs.sweep_metrics,
     "sweep_scaling_summary": runs.sweep_scaling_summary,
+    "sweep_partition_effect": runs.sweep_partition_effect,
     "streaming_viewing_clean": feeds.streaming_viewing_clean,
     "streaming_category_counts": feeds.streaming_category_counts,
     "streaming_connection_scoring": feeds.streaming_connection_scoring,

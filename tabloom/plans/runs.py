@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabloom.plans.jobs import scaling_metrics, sweep_summary
+from tabloom.plans.jobs import partition_effect, scaling_metrics, sweep_summary
 from tabloom.sources.tables import read_table
 
 TABLE = "fit_runs"
@@ -55,3 +55,23 @@ SWEEP_SCALING_SUMMARY_SQL = (
     "CASE WHEN usable THEN ln(est_gb) END) END, 6) AS scaling_exponent "
     "FROM u GROUP BY sweep_id"
 )
+
+
+def sweep_partition_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit time of finished runs by dataset, multiplier, cores and partitions."""
+    runs = read_table(
+        spark, data_dir, TABLE,
+        ["run_id", "dataset", "multiplier", "est_gb", "fit_seconds", "status", "cores", "partitions"],
+    )
+    return partition_effect(runs)
+
+
+SWEEP_PARTITION_EFFECT_SQL = (
+    f"WITH once AS (SELECT DISTINCT ON (run_id) * FROM {TABLE}), "
+    "ok AS (SELECT * FROM once WHERE status = 'ok' AND fit_seconds IS NOT NULL) "
+    "SELECT dataset, multiplier, cores, partitions, count(*) AS runs, "
+    "round(avg(fit_seconds), 6) AS mean_fit_seconds, min(fit_seconds) AS min_fit_seconds, "
+    "max(fit_seconds) AS max_fit_seconds, "
+    "round(avg(CASE WHEN fit_seconds <> 0 THEN est_gb / fit_seconds END), 6) AS mean_gb_per_second "
+    "FROM ok GROUP BY dataset, multiplier, cores, partitions"
+)
