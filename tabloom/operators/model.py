@@ -125,6 +125,12 @@ def fit(df: DataFrame, spec: FeatureSpec, settings: TreeSettings | None = None)
     return PipelineModel(stages=[indexer, assembler, tree])
 
 
+def fit_encoder(df: DataFrame, spec: FeatureSpec) -> PipelineModel:
+    """Only the indexer (fitted on ``df``) and the assembler: the encoding of a
+    spec's model without the tree."""
+    return PipelineModel(stages=[index_categories(spec).fit(df), assemble(spec)])
+
+
 def fit_replicated(
     base: DataFrame, copies: int, spec: FeatureSpec, settings: TreeSettings | None = None
 ) -> PipelineModel:

@@ -8,7 +8,6 @@ in ``_SQL`` state the same result in DuckDB SQL over the same tables.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,13 +87,7 @@ def connections_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame
     """41-slot feature vector and label index of every cleaned row; a NULL or
     NaN slot fails the job (strict assembly)."""
     cleaned = connections_clean(spark, data_dir)
-    indexer = model.index_categories(CONNECTIONS).fit(cleaned)
-    encoded = model.assemble(CONNECTIONS).transform(indexer.transform(cleaned))
-    return encoded.select(
-        CONNECTIONS.key,
-        F.col(CONNECTIONS.label_index).alias("label_idx"),
-        vector_to_array(model.FEATURES).alias("features"),
-    )
+    return model.feature_rows(model.fit_encoder(cleaned, CONNECTIONS), cleaned, CONNECTIONS)
 
 
 CONNECTIONS_FEATURE_VECTORS_SQL = sql.feature_vectors(

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,13 +108,7 @@ VIEWING_LABEL_INDEX_SQL = sql.label_index(VIEWING.label, TABLE)
 def viewing_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-slot feature vector and label index of every cleaned row."""
     cleaned = viewing_clean(spark, data_dir)
-    indexer = model.index_categories(VIEWING).fit(cleaned)
-    encoded = model.assemble(VIEWING).transform(indexer.transform(cleaned))
-    return encoded.select(
-        VIEWING.key,
-        F.col(VIEWING.label_index).alias("label_idx"),
-        vector_to_array(model.FEATURES).alias("features"),
-    )
+    return model.feature_rows(model.fit_encoder(cleaned, VIEWING), cleaned, VIEWING)
 
 
 VIEWING_FEATURE_VECTORS_SQL = sql.feature_vectors(

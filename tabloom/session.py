@@ -29,14 +29,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` use the shared folder and return it."""
-    root = checkpoint_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
-    return root
-
-
 def fresh_path(spark: SparkSession, kind: str) -> str:
     """A new, unused path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tabloom/{kind}/{uuid.uuid4().hex}"
