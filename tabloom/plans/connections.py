@@ -9,7 +9,6 @@ in ``_SQL`` state the same result in DuckDB SQL over the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabloom.operators import encoding, model, profiling
 from tabloom.operators.cleaning import clean

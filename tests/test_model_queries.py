@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from tabloom.plans import connections, viewing
