@@ -53,6 +53,7 @@ JOBS = {
     "scaling_metrics": runs.sweep_metrics,
     "sweep_scaling_summary": runs.sweep_scaling_summary,
     "sweep_partition_effect": runs.sweep_partition_effect,
+    "sweep_failure_report": runs.sweep_failure_report,
     "streaming_viewing_clean": feeds.streaming_viewing_clean,
     "streaming_category_counts": feeds.streaming_category_counts,
     "streaming_connection_scoring": feeds.streaming_connection_scoring,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabloom.plans.jobs import partition_effect, scaling_metrics, sweep_summary
+from tabloom.plans.jobs import failure_report, partition_effect, scaling_metrics, sweep_summary
 from tabloom.sources.tables import read_table
 
 TABLE = "fit_runs"
@@ -75,3 +75,23 @@ SWEEP_PARTITION_EFFECT_SQL = (
     "round(avg(CASE WHEN fit_seconds <> 0 THEN est_gb / fit_seconds END), 6) AS mean_gb_per_second "
     "FROM ok GROUP BY dataset, multiplier, cores, partitions"
 )
+
+
+def sweep_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed or timed-out runs with the last size their sweep finished and the
+    cores and partitions they had."""
+    runs = read_table(
+        spark, data_dir, TABLE,
+        ["run_id", "sweep_id", "dataset", "multiplier", "status", "cores", "partitions"],
+    )
+    return failure_report(runs)
+
+
+SWEEP_FAILURE_REPORT_SQL = (
+    f"WITH once AS (SELECT DISTINCT ON (run_id) * FROM {TABLE}), "
+    "s AS (SELECT * FROM once WHERE status IN ('failed', 'timeout')), "
+    "ok AS (SELECT sweep_id, multiplier FROM once WHERE status = 'ok') "
+    "SELECT s.sweep_id, s.run_id, s.dataset, s.multiplier, s.status, s.cores, s.partitions, "
+    "(SELECT max(ok.multiplier) FROM ok WHERE ok.sweep_id = s.sweep_id "
+    "AND ok.multiplier < s.multiplier) AS last_ok_multiplier FROM s"
+)

@@ -50,6 +50,7 @@ CASES = {
     "scaling_metrics": (runs.sweep_metrics, runs.SCALING_METRICS_SQL),
     "sweep_scaling_summary": (runs.sweep_scaling_summary, runs.SWEEP_SCALING_SUMMARY_SQL),
     "sweep_partition_effect": (runs.sweep_partition_effect, runs.SWEEP_PARTITION_EFFECT_SQL),
+    "sweep_failure_report": (runs.sweep_failure_report, runs.SWEEP_FAILURE_REPORT_SQL),
     "streaming_category_counts": (
         feeds.streaming_category_counts, feeds.STREAMING_CATEGORY_COUNTS_SQL,
     ),
