@@ -48,8 +48,9 @@ class FeatureSpec:
 
     @property
     def raw_columns(self) -> tuple[str, ...]:
-        """The raw text columns a job selects, label included."""
-        return (self.label,) + self.categorical + self.numeric + self.boolean
+        """The raw text columns a job selects, label included, in the order an
+        export delivers them: label, numerics, categories, flags."""
+        return (self.label,) + self.numeric + self.categorical + self.boolean
 
     @property
     def index_columns(self) -> tuple[str, ...]:
