@@ -211,9 +211,10 @@ def score_stream(events: DataFrame, fitted: PipelineModel, spec: FeatureSpec = C
 def start_scoring(
     spark: SparkSession, source: str, sink: str, checkpoint: str, fitted: PipelineModel,
     spec: FeatureSpec = CONNECTIONS, available_now: bool = False,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Start appending scored rows of ``source`` to the Parquet table ``sink``."""
-    scored = score_stream(stream_source(spark, source), fitted, spec)
+    scored = score_stream(stream_source(spark, source, max_files_per_trigger), fitted, spec)
     return _append(scored, sink, checkpoint, available_now)
 
 

@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import sf_dir
+from conftest import odd_dir, sf_dir
 from tabloom.plans import connections, viewing
 from tabloom.spec import CONNECTIONS, VIEWING
 
@@ -63,9 +63,9 @@ def test_tree_replays_over_feature_vectors(spark, name):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_prediction_laws(spark, name):
+@pytest.mark.parametrize("data", [sf_dir("0.01"), odd_dir()])
+def test_prediction_laws(spark, name, data):
     _, spec, key, _, _, pred_job, label_job, confusion_job = CASES[name]
-    data = sf_dir("0.01")
     labels = label_job(spark, data).collect()
     classes = len(labels) + (0 if any(r["label_value"] is None for r in labels) else 1)
     rows = pred_job(spark, data).collect()

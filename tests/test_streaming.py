@@ -105,3 +105,20 @@ def test_streams_over_a_source_with_no_rows(spark, scratch):
     assert out.count() == 0 and out.columns == list(VIEWING.clean_columns())
     counts = jobs.run_category_counts(spark, landing, f"{scratch}/c", f"{scratch}/cc", VIEWING)
     assert counts.count() == 0
+
+
+def test_scoring_stops_and_resumes_without_repeats(spark, scratch):
+    data = sf_dir("0.001")
+    fitted = jobs.fitted_once(
+        spark, lambda: connections.connections_base(spark, data), CONNECTIONS, f"{scratch}/model"
+    )
+    df = spark.read.parquet(table_path(data, "net_connections"))
+    landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+    for chunk in df.randomSplit([1.0, 1.0, 1.0], seed=3):
+        chunk.coalesce(1).write.mode("append").parquet(landing)
+    query = jobs.start_scoring(spark, landing, sink, ckpt, fitted, CONNECTIONS,
+                               max_files_per_trigger=1)
+    _stop_after_first_batch(query)
+    out = jobs.run_scoring(spark, landing, sink, ckpt, fitted, CONNECTIONS)
+    expected = jobs.score_stream(df, fitted, CONNECTIONS)
+    assert bag(out.collect()) == bag(expected.collect())
