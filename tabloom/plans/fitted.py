@@ -28,7 +28,7 @@ from tabloom.session import (
 from tabloom.spec import FeatureSpec
 
 # Bumped whenever the fitting code changes, so older saved models are not reused.
-MODEL_VERSION = "1"
+MODEL_VERSION = "2"
 
 
 def fit_or_load(

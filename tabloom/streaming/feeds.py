@@ -18,7 +18,7 @@ from tabloom.spec import CONNECTIONS, VIEWING
 from tabloom.streaming import jobs
 
 # Bumped whenever a job's output format changes, so old state is not reused.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 def _paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
