@@ -110,3 +110,10 @@ def test_first_rows_cut_inside_a_heavy_key(spark):
     got = first_rows(df, 120, "k", buckets=8, candidate_slack=0).collect()
     assert bag(got) == bag(_brute_first(rows, 120))
     assert [r["k"] for r in got] == sorted(r["k"] for r in got)
+
+
+def test_copies_numbers_rows(spark):
+    from tabloom.sources.generated import copies
+
+    assert [r["copy"] for r in copies(spark, 4).orderBy("copy").collect()] == [0, 1, 2, 3]
+    assert copies(spark, 0).count() == 0
