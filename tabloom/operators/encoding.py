@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tabloom.session import checkpoint_root
 
 
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -23,22 +26,86 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def vocabulary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+# Groups with at most this many rows are ranked in one task each; larger groups
+# are ranked by a distributed sort with per-partition offsets.
+RANK_IN_TASK_LIMIT = 1_000_000
+
+
+def rank_within(
+    df: DataFrame,
+    group: str,
+    order: Sequence[Column],
+    name: str = "idx",
+    limit: int = RANK_IN_TASK_LIMIT,
+) -> DataFrame:
+    """Add ``name``: the 0-based position of each row within its ``group``
+    under ``order`` (a total order within the group).
+
+    The size of the largest group is checked first. Groups up to ``limit``
+    rows are ranked with a window (one task per group). Beyond that no group
+    is gathered in one task: the rows are range-partitioned and sorted on
+    (group, order), the sorted table is checkpointed so every row keeps its
+    partition, each (partition, group) is counted, and a row's rank is its
+    group's count in earlier partitions plus its position in its own.
+    """
+    largest = (
+        df.groupBy(group).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).first()["m"]
+        or 0
+    )
+    if largest <= limit:
+        window = Window.partitionBy(group).orderBy(*order)
+        return df.withColumn(name, (F.row_number().over(window) - 1).cast("int"))
+    return _rank_by_sort(df, group, order, name)
+
+
+def _rank_by_sort(df: DataFrame, group: str, order: Sequence[Column], name: str) -> DataFrame:
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(group), *order]
+    tagged = (
+        df.repartitionByRange(parts, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    # One row per (partition, group): at most partitions x groups rows.
+    counts = tagged.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n")).collect()
+    running: dict = {}
+    offsets = []
+    for r in sorted(counts, key=lambda r: r["_part"]):
+        start = running.get(r[group], 0)
+        offsets.append((r["_part"], r[group], start))
+        running[r[group]] = start + r["_n"]
+    schema = T.StructType(
+        [
+            T.StructField("_part", T.IntegerType()),
+            T.StructField(group, df.schema[group].dataType),
+            T.StructField("_offset", T.LongType()),
+        ]
+    )
+    offset_table = spark.createDataFrame(offsets, schema)
+    local = Window.partitionBy("_part", group).orderBy(*order)
+    ranked = tagged.withColumn("_local", F.row_number().over(local) - 1)
+    return (
+        ranked.join(F.broadcast(offset_table), on=["_part", group], how="inner")
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        .drop("_part", "_local", "_offset")
+    )
+
+
+def vocabulary(df: DataFrame, cols: Sequence[str], limit: int = RANK_IN_TASK_LIMIT) -> DataFrame:
     """Index of every non-NULL value of each column.
 
     Columns: column_name, value, rows (bigint), idx (int, 0..k-1 per column).
     """
     counts = value_counts(df, cols).where(F.col("value").isNotNull())
-    order = Window.partitionBy("column_name").orderBy(F.desc("rows"), F.asc("value"))
-    return counts.select(
-        "column_name",
-        "value",
-        "rows",
-        (F.row_number().over(order) - 1).cast("int").alias("idx"),
-    )
+    ranked = rank_within(counts, "column_name", [F.desc("rows"), F.asc("value")], limit=limit)
+    return ranked.select("column_name", "value", "rows", "idx")
 
 
-def label_index(df: DataFrame, label: str) -> DataFrame:
+def label_index(df: DataFrame, label: str, limit: int = RANK_IN_TASK_LIMIT) -> DataFrame:
     """Classes of a label column with their counts, shares and indices.
 
     One row per distinct non-NULL value, plus one row for NULL if any label is
@@ -46,18 +113,22 @@ def label_index(df: DataFrame, label: str) -> DataFrame:
     number of non-NULL values. ``share`` is rows over all rows.
     """
     counts = df.groupBy(F.col(label).alias("label_value")).agg(F.count(F.lit(1)).alias("rows"))
-    everything = Window.partitionBy()
-    order = Window.partitionBy(F.col("label_value").isNull()).orderBy(
-        F.desc("rows"), F.asc("label_value")
-    )
-    return counts.select(
+    totals = counts.agg(
+        F.sum("rows").alias("total"), F.count("label_value").alias("k")
+    ).first()
+    total, k = int(totals["total"] or 0), int(totals["k"] or 0)
+    valued = rank_within(
+        counts.where(F.col("label_value").isNotNull()).withColumn("_all", F.lit(0)),
+        "_all",
+        [F.desc("rows"), F.asc("label_value")],
+        limit=limit,
+    ).drop("_all")
+    missing = counts.where(F.col("label_value").isNull()).withColumn("idx", F.lit(k))
+    return valued.unionByName(missing).select(
         "label_value",
         "rows",
-        (F.col("rows") / F.sum("rows").over(everything)).alias("share"),
-        F.when(F.col("label_value").isNull(), F.count("label_value").over(everything))
-        .otherwise(F.row_number().over(order) - 1)
-        .cast("int")
-        .alias("idx"),
+        (F.col("rows") / F.lit(float(total))).alias("share"),
+        F.col("idx").cast("int").alias("idx"),
     )
 
 

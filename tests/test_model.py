@@ -171,3 +171,16 @@ def test_replication_keeps_vocabularies_and_accuracy(spark, golden, fitted):
     assert model.accuracy(model.predict(fitted, big), SPEC.label_index) == model.accuracy(
         model.predict(fitted, golden), SPEC.label_index
     )
+
+
+def test_ranking_by_distributed_sort_matches_the_window(spark):
+    # Many values with tied counts, spread over several columns.
+    rows = [(f"v{i % 37}", f"w{(i * 7) % 23}", "x" if i % 5 else None) for i in range(400)]
+    df = spark.createDataFrame(rows, "a string, b string, c string").repartition(5)
+    in_task = bag(encoding.vocabulary(df, ["a", "b", "c"]).collect())
+    by_sort = bag(encoding.vocabulary(df, ["a", "b", "c"], limit=3).collect())
+    assert in_task == by_sort
+    labels_in_task = bag(encoding.label_index(df, "b").collect())
+    labels_by_sort = bag(encoding.label_index(df, "b", limit=2).collect())
+    assert labels_in_task == labels_by_sort
+    assert {r["idx"] for r in encoding.label_index(df, "c", limit=0).collect()} == {0, 1}
