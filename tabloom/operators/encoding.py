@@ -41,7 +41,8 @@ def rank_within(
     """Add ``name``: the 0-based position of each row within its ``group``
     under ``order`` (a total order within the group).
 
-    The size of the largest group is checked first. Groups up to ``limit``
+    The size of the largest group is checked first (pass a settled table, see
+    :func:`settle`, so the check does not recompute it). Groups up to ``limit``
     rows are ranked with a window (one task per group). Beyond that no group
     is gathered in one task: the rows are range-partitioned and sorted on
     (group, order), the sorted table is checkpointed so every row keeps its
@@ -58,17 +59,27 @@ def rank_within(
     return _rank_by_sort(df, group, order, name)
 
 
-def _rank_by_sort(df: DataFrame, group: str, order: Sequence[Column], name: str) -> DataFrame:
+def settle(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it from there.
+
+    Used for small derived tables (one row per distinct value) that several
+    jobs read: the input is scanned once, and the lineage is cut so a lost
+    executor does not recompute the scan.
+    """
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
+    return df.checkpoint(eager=True)
+
+
+def _rank_by_sort(df: DataFrame, group: str, order: Sequence[Column], name: str) -> DataFrame:
+    spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(group), *order]
-    tagged = (
+    tagged = settle(
         df.repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
     )
     # One row per (partition, group): at most partitions x groups rows.
     counts = tagged.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n")).collect()
@@ -100,7 +111,7 @@ def vocabulary(df: DataFrame, cols: Sequence[str], limit: int = RANK_IN_TASK_LIM
 
     Columns: column_name, value, rows (bigint), idx (int, 0..k-1 per column).
     """
-    counts = value_counts(df, cols).where(F.col("value").isNotNull())
+    counts = settle(value_counts(df, cols).where(F.col("value").isNotNull()))
     ranked = rank_within(counts, "column_name", [F.desc("rows"), F.asc("value")], limit=limit)
     return ranked.select("column_name", "value", "rows", "idx")
 
@@ -112,7 +123,9 @@ def label_index(df: DataFrame, label: str, limit: int = RANK_IN_TASK_LIMIT) -> D
     NULL. ``idx`` is the frequency-ordered index; the NULL row gets ``k``, the
     number of non-NULL values. ``share`` is rows over all rows.
     """
-    counts = df.groupBy(F.col(label).alias("label_value")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = settle(
+        df.groupBy(F.col(label).alias("label_value")).agg(F.count(F.lit(1)).alias("rows"))
+    )
     totals = counts.agg(
         F.sum("rows").alias("total"), F.count("label_value").alias("k")
     ).first()

@@ -33,7 +33,15 @@ def test_enlargement_is_a_generator(spark):
 
 
 def test_vocabulary_aggregates_before_shuffling(spark):
-    plan = _plan(viewing.viewing_category_vocabulary(spark, sf_dir("0.01")))
-    lines = [line.strip() for line in plan.split("\n")]
+    from tabloom.operators.encoding import value_counts
+
+    counts = value_counts(viewing.viewing_clean(spark, sf_dir("0.01")), ["device_type", "action"])
+    lines = [line.strip() for line in _plan(counts).split("\n")]
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
     assert any("HashAggregate" in line for line in lines[exchange + 1:])
+
+
+def test_vocabulary_reads_its_counts_once(spark):
+    # The ranked result reads the settled counts, not the table again.
+    plan = _plan(viewing.viewing_category_vocabulary(spark, sf_dir("0.01")))
+    assert "FileScan" not in plan and "ExistingRDD" in plan
