@@ -184,3 +184,12 @@ def test_ranking_by_distributed_sort_matches_the_window(spark):
     labels_by_sort = bag(encoding.label_index(df, "b", limit=2).collect())
     assert labels_in_task == labels_by_sort
     assert {r["idx"] for r in encoding.label_index(df, "c", limit=0).collect()} == {0, 1}
+
+
+def test_encodings_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "a string, label string")
+    assert encoding.vocabulary(empty, ["a"]).count() == 0
+    assert encoding.label_index(empty, "label").count() == 0
+    only_null = spark.createDataFrame([(None, None)], "a string, label string")
+    rows = encoding.label_index(only_null, "label").collect()
+    assert [(r["label_value"], r["rows"], r["share"], r["idx"]) for r in rows] == [(None, 1, 1.0, 0)]
