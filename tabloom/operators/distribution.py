@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from tabloom.session import default_parallelism
+from tabloom.session import checkpoint_root, default_parallelism
 
 
 def target_partitions(
@@ -49,3 +49,16 @@ def materialize(
     """
     kept = df.persist(level)
     return kept, int(kept.count())
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it from there.
+
+    Used for small derived tables (one row per distinct value) that several
+    jobs read: the input is scanned once, and the lineage is cut so a lost
+    executor does not recompute the scan.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
+    return df.checkpoint(eager=True)

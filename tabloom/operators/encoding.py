@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabloom.session import checkpoint_root
+from tabloom.operators.distribution import settle
 
 
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -59,19 +59,6 @@ def rank_within(
     return _rank_by_sort(df, group, order, name)
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it from there.
-
-    Used for small derived tables (one row per distinct value) that several
-    jobs read: the input is scanned once, and the lineage is cut so a lost
-    executor does not recompute the scan.
-    """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
-    return df.checkpoint(eager=True)
-
-
 def _rank_by_sort(df: DataFrame, group: str, order: Sequence[Column], name: str) -> DataFrame:
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))

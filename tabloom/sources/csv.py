@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabloom.operators.distribution import settle
+
 
 def read_csv(
     spark: SparkSession,
@@ -75,8 +77,10 @@ def read_csv_lines(
     measured size is small and splits a file that holds a large share of lines.
     """
     header_fields = F.split(F.col(line_col), ",")
-    headers = lines.where(F.col(line_no_col) == 1).select(
-        F.col(file_col), header_fields.alias("names")
+    # One small row per file, written once: the width and the positions below
+    # both read it without scanning the lines again.
+    headers = settle(
+        lines.where(F.col(line_no_col) == 1).select(F.col(file_col), header_fields.alias("names"))
     )
     width_row = headers.agg(F.max(F.size("names")).alias("w")).first()
     width = int(width_row["w"] or 0)
