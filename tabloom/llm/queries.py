@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm import bpe, exact_dedup, mixing, near_dedup, toxicity
+from tabloom.llm import (
+    bpe,
+    exact_dedup,
+    hamming,
+    html,
+    language_model,
+    mixing,
+    near_dedup,
+    passages,
+    secrets,
+    toxicity,
+)
 from tabloom.sources.tables import read_table
 
 
@@ -41,3 +52,29 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equal documents and the one of each group that stays."""
     groups = exact_dedup.duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that stand in several documents."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return html.extract(read_table(spark, data_dir, "pages"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How usual every document's wording is, given all other documents."""
+    return language_model.language_scores(read_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, access keys and other secrets in every document."""
+    return secrets.find_secrets(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings, by the signs of their numbers, to every twentieth one."""
+    codes = read_table(spark, data_dir, "embeddings").select("vec_id", hamming.sign_code(F.col("embedding")).alias("code"))
+    return hamming.nearest(codes, codes.filter("vec_id % 20 = 0"), k=10)
