@@ -50,7 +50,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 def sketched(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id``, set size, a 128-bit digest of the set, and its sketch (null for an empty set)."""
-    orders = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
+    orders = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
     def run(arrow: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(arrow, BATCH):
@@ -61,8 +61,9 @@ def sketched(docs: DataFrame, words: int) -> DataFrame:
                 first = (np.cumsum(counts) - counts)[there]
                 digests[0, there] = np.add.reduceat(codes, first).view(np.int64)
                 digests[1, there] = np.add.reduceat(mix(codes), first).view(np.int64)
+                short = (codes >> np.uint64(32)).astype(np.uint32)
                 for k, order in enumerate(orders):
-                    sketch[:, k] = (np.minimum.reduceat(codes * order, first) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                    sketch[:, k] = np.minimum.reduceat(short * order, first).view(np.int32)
             ends = np.append(0, np.cumsum(np.where(counts, SKETCH, 0))).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(sketch.ravel()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, (counts, *digests)), lists], names)
