@@ -18,24 +18,13 @@ def target_partitions(
     return n
 
 
-def rebalance(
-    df: DataFrame,
-    tasks_per_core: int = 2,
-    min_partitions: int | None = None,
-    force: bool = False,
-) -> DataFrame:
+def rebalance(df: DataFrame, tasks_per_core: int = 2, min_partitions: int | None = None) -> DataFrame:
     """Spread rows evenly (round robin) over :func:`target_partitions` partitions.
 
-    A table that already has at least that many partitions (a large scan, for
-    instance) is returned unchanged unless ``force`` is set, so a big input is
-    never shuffled just to be rebalanced. Use it on the smallest table that
-    feeds a wide computation: rebalancing a base table before it is enlarged
-    moves one copy of the data, not all of them.
+    Use it on the smallest table that feeds a wide computation: rebalancing a
+    base table before it is enlarged moves one copy of the data, not all of them.
     """
-    target = target_partitions(df.sparkSession, tasks_per_core, min_partitions)
-    if not force and df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    return df.repartition(target_partitions(df.sparkSession, tasks_per_core, min_partitions))
 
 
 def materialize(

@@ -26,40 +26,15 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
-# Groups with at most this many rows are ranked in one task each; larger groups
-# are ranked by a distributed sort with per-partition offsets.
-RANK_IN_TASK_LIMIT = 1_000_000
-
-
-def rank_within(
-    df: DataFrame,
-    group: str,
-    order: Sequence[Column],
-    name: str = "idx",
-    limit: int = RANK_IN_TASK_LIMIT,
-) -> DataFrame:
+def rank_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "idx") -> DataFrame:
     """Add ``name``: the 0-based position of each row within its ``group``
     under ``order`` (a total order within the group).
 
-    The size of the largest group is checked first (pass a settled table, see
-    :func:`settle`, so the check does not recompute it). Groups up to ``limit``
-    rows are ranked with a window (one task per group). Beyond that no group
-    is gathered in one task: the rows are range-partitioned and sorted on
-    (group, order), the sorted table is checkpointed so every row keeps its
+    No group is gathered in one task: the rows are range-partitioned and sorted
+    on (group, order), the sorted table is checkpointed so every row keeps its
     partition, each (partition, group) is counted, and a row's rank is its
     group's count in earlier partitions plus its position in its own.
     """
-    largest = (
-        df.groupBy(group).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).first()["m"]
-        or 0
-    )
-    if largest <= limit:
-        window = Window.partitionBy(group).orderBy(*order)
-        return df.withColumn(name, (F.row_number().over(window) - 1).cast("int"))
-    return _rank_by_sort(df, group, order, name)
-
-
-def _rank_by_sort(df: DataFrame, group: str, order: Sequence[Column], name: str) -> DataFrame:
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(group), *order]
@@ -93,17 +68,17 @@ def _rank_by_sort(df: DataFrame, group: str, order: Sequence[Column], name: str)
     )
 
 
-def vocabulary(df: DataFrame, cols: Sequence[str], limit: int = RANK_IN_TASK_LIMIT) -> DataFrame:
+def vocabulary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Index of every non-NULL value of each column.
 
     Columns: column_name, value, rows (bigint), idx (int, 0..k-1 per column).
     """
     counts = settle(value_counts(df, cols).where(F.col("value").isNotNull()))
-    ranked = rank_within(counts, "column_name", [F.desc("rows"), F.asc("value")], limit=limit)
+    ranked = rank_within(counts, "column_name", [F.desc("rows"), F.asc("value")])
     return ranked.select("column_name", "value", "rows", "idx")
 
 
-def label_index(df: DataFrame, label: str, limit: int = RANK_IN_TASK_LIMIT) -> DataFrame:
+def label_index(df: DataFrame, label: str) -> DataFrame:
     """Classes of a label column with their counts, shares and indices.
 
     One row per distinct non-NULL value, plus one row for NULL if any label is
@@ -121,7 +96,6 @@ def label_index(df: DataFrame, label: str, limit: int = RANK_IN_TASK_LIMIT) -> D
         counts.where(F.col("label_value").isNotNull()).withColumn("_all", F.lit(0)),
         "_all",
         [F.desc("rows"), F.asc("label_value")],
-        limit=limit,
     ).drop("_all")
     missing = counts.where(F.col("label_value").isNull()).withColumn("idx", F.lit(k))
     return valued.unionByName(missing).select(
@@ -133,10 +107,17 @@ def label_index(df: DataFrame, label: str, limit: int = RANK_IN_TASK_LIMIT) -> D
 
 
 def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Exact number of distinct non-NULL values per column: column_name, distinct_values."""
-    return (
+    """Exact number of distinct non-NULL values per column: column_name, distinct_values.
+
+    Every column has a row, also those without any value.
+    """
+    counts = (
         value_counts(df, cols)
         .where(F.col("value").isNotNull())
         .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("distinct_values"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(counts, "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).alias("distinct_values")
     )

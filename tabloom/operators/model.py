@@ -20,14 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabloom.operators.scaling import replicate
 from tabloom.session import fresh_path, remove_path
+from tabloom.operators.encoding import distinct_counts
 from tabloom.spec import FeatureSpec
 
 FEATURES = "features"
 PREDICTION = "prediction"
 PROBABILITY = "probability"
 
+# Most distinct values a label may have.
+MAX_CLASSES = 1_000
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -93,65 +96,43 @@ def unfitted_model(spec: FeatureSpec, settings: TreeSettings | None = None) -> P
     return Pipeline(stages=[index_categories(spec), assemble(spec), decision_tree(spec, settings)])
 
 
-def check_bins(indexer: StringIndexerModel, spec: FeatureSpec, max_bins: int) -> None:
-    """Fail early, naming the columns, when a category has too many values.
+def check_bins(df: DataFrame, spec: FeatureSpec, max_bins: int) -> None:
+    """Fail, naming the columns, if a category can't fit the tree's bins or the label has too many classes.
 
-    A column with ``k`` values takes ``k + 1`` indices (the extra one for NULL
-    and unseen values), and the tree needs at least that many bins.
+    The values are counted on the executors, so an oversized vocabulary never
+    reaches Spark's driver. A feature needs a bin more than it has values, for
+    NULL and unseen ones.
     """
+    most = {c: max_bins - 1 for c in spec.categorical} | {spec.label: MAX_CLASSES}
     too_many = [
-        f"{col} ({len(labels)} values)"
-        for col, labels in zip(spec.categorical, indexer.labelsArray)
-        if len(labels) + 1 > max_bins
+        f"{r['column_name']} ({r['distinct_values']} values)"
+        for r in distinct_counts(df, list(most)).collect()
+        if r["distinct_values"] > most[r["column_name"]]
     ]
     if too_many:
         raise ValueError(
-            f"categorical features exceed maxBins={max_bins} (values + 1 must fit): "
-            + ", ".join(too_many)
+            f"categorical features exceed maxBins={max_bins} (values + 1 must fit) "
+            f"or the label exceeds {MAX_CLASSES} classes: " + ", ".join(sorted(too_many))
         )
 
 
 def fit(df: DataFrame, spec: FeatureSpec, settings: TreeSettings | None = None) -> PipelineModel:
     """Fit indexer, assembler and tree on ``df`` (a cleaned table) as one model.
 
-    The indexer is fitted first so a category that cannot fit the tree's bins
-    is reported by name before any tree work starts.
+    A category that cannot fit the tree's bins is reported by name first.
     """
     s = settings or TreeSettings.of(spec)
-    indexer = index_categories(spec).fit(df)
-    check_bins(indexer, spec, s.max_bins)
-    assembler = assemble(spec)
-    tree = decision_tree(spec, s).fit(assembler.transform(indexer.transform(df)))
-    return PipelineModel(stages=[indexer, assembler, tree])
+    encoder = fit_encoder(df, spec, s.max_bins)
+    return PipelineModel(stages=[*encoder.stages, decision_tree(spec, s).fit(encoder.transform(df))])
 
 
-def fit_encoder(df: DataFrame, spec: FeatureSpec) -> PipelineModel:
+def fit_encoder(df: DataFrame, spec: FeatureSpec, max_bins: int | None = None) -> PipelineModel:
     """Only the indexer (fitted on ``df``) and the assembler: the encoding of a
     spec's model without the tree."""
+    check_bins(df, spec, max_bins or spec.max_bins)
     return PipelineModel(stages=[index_categories(spec).fit(df), assemble(spec)])
 
 
-def fit_replicated(
-    base: DataFrame, copies: int, spec: FeatureSpec, settings: TreeSettings | None = None
-) -> PipelineModel:
-    """The model :func:`fit` gives on ``base`` with every row ``copies`` times.
-
-    The indexer is fitted on the enlarged rows. Encoding and assembly are
-    per-row functions, so encoding the base and then making the copies hands
-    the tree exactly the rows it would get from encoding every copy. The
-    copies are made after encoding, and only the label index and the feature
-    vector are replicated. Each of the tree's passes over its input then
-    encodes base rows only, not every copy.
-    """
-    s = settings or TreeSettings.of(spec)
-    indexer = index_categories(spec).fit(replicate(base, copies))
-    check_bins(indexer, spec, s.max_bins)
-    assembler = assemble(spec)
-    encoded = assembler.transform(indexer.transform(base)).select(spec.label_index, FEATURES)
-    tree = decision_tree(spec, s).fit(replicate(encoded, copies))
-    return PipelineModel(stages=[indexer, assembler, tree])
-
-
 def encode(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Apply only the indexer and assembler stages of a fitted model."""
     indexer, assembler = model.stages[0], model.stages[1]

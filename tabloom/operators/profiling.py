@@ -100,16 +100,17 @@ def infinite_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _rows(df, structs)
 
 
-def approx_distinct(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values per column.
+def approx_distinct(df: DataFrame, cols: Sequence[str], lg_k: int = 12) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct non-NULL values per column.
 
-    Columns: column_name, approx_distinct (double). ``rsd`` is the target
-    relative standard deviation of the estimate.
+    Columns: column_name, approx_distinct (double). Sketches
+    have ``2 ** lg_k`` buckets; with 12 the standard error is about 1.6%, and small
+    counts are exact.
     """
     structs = [
         F.struct(
             F.lit(c).alias("column_name"),
-            F.approx_count_distinct(c, rsd=rsd).cast("double").alias("approx_distinct"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("double").alias("approx_distinct"),
         )
         for c in cols
     ]

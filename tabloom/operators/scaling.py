@@ -63,72 +63,41 @@ def expansion_factor(base_rows: int, big_rows: int) -> float:
     return float(big_rows) / float(base_rows) if base_rows > 0 else float("nan")
 
 
-def first_rows(
-    df: DataFrame,
-    n: int,
-    key: str,
-    buckets: int = 1024,
-    candidate_slack: int = 10_000,
-) -> DataFrame:
+def first_rows(df: DataFrame, n: int, key: str, buckets: int = 1024) -> DataFrame:
     """The ``n`` rows with the smallest integral ``key`` (NULL keys first).
 
     Rows tied on the key at the cut are interchangeable. Instead of sorting the
-    whole table, the cut-off key is found from histograms of the key column
-    alone (each a small partial aggregation with at most ``buckets`` groups,
-    refined inside the bucket that holds the cut until it holds few rows).
-    The filter ``key <= cutoff`` then reaches the scan as a pushed-down
-    predicate, and only the surviving candidates are ordered and cut. When the
-    cut falls inside a single key value holding many rows, the rows below it
-    are kept whole and only the needed number of tied rows is taken.
+    whole table, the key value at the cut is found from histograms of the key
+    column alone: each is a small partial aggregation with at most ``buckets``
+    groups, refined inside the bucket that holds the cut until it is one value.
+    Filters on that value then reach the scan. Rows below it are kept whole, and
+    of the rows that have it only as many as are still needed.
     """
     n = int(n)
     if n <= 0:
         return df.limit(0)
     k = F.col(key)
-    stats = df.agg(
-        F.min(k).alias("lo"),
-        F.max(k).alias("hi"),
-        F.count(k).alias("valued"),
-        F.count(F.lit(1)).alias("total"),
-    ).first()
-    total = int(stats["total"])
-    if total <= n:
-        return df.orderBy(k.asc_nulls_first())
-    nulls = total - int(stats["valued"])
-    need = n - nulls
-    if need <= 0:
+    stats = df.agg(F.min(k).alias("lo"), F.max(k).alias("hi"), F.count_if(k.isNull()).alias("nulls")).first()
+    need = n - int(stats["nulls"] or 0)
+    if need <= 0 or stats["lo"] is None:
         return df.where(k.isNull()).limit(n)
 
     lo, hi = int(stats["lo"]), int(stats["hi"])
     below = 0  # rows with key < lo (NULL keys excluded)
-    while True:
-        width = max(1, math.ceil((hi - lo + 1) / buckets))
-        bucket = F.floor((k.cast("decimal(38,0)") - F.lit(lo)) / F.lit(width)).cast("long")
-        hist = sorted(
-            (int(r["b"]), int(r["rows"]))
-            for r in df.where(k.between(lo, hi))
-            .groupBy(bucket.alias("b"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .collect()
-        )
-        chosen, chosen_rows = hist[-1]
-        for b, rows in hist:
+    while lo < hi:
+        width = math.ceil((hi - lo + 1) / buckets)
+        bucket = F.expr(f"(cast(`{key}` as decimal(38,0)) - cast({lo} as decimal(38,0))) div cast({width} as decimal(38,0))")
+        hist = df.where(k.between(lo, hi)).groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("rows")).collect()
+        chosen = hi  # the table ends before the cut
+        for b, rows in sorted((int(r["b"]), int(r["rows"])) for r in hist):
             if below + rows >= need:
-                chosen, chosen_rows = b, rows
+                chosen = None
                 break
             below += rows
-        b_lo = lo + chosen * width
-        b_hi = min(hi, b_lo + width - 1)
-        if below + chosen_rows <= 2 * need + candidate_slack or b_lo == b_hi:
-            cutoff = b_hi
-            break
-        lo, hi = b_lo, b_hi
-
-    if below + chosen_rows > 2 * need + candidate_slack:
-        # The cut falls inside one key value that holds many rows: take every
-        # row below it and just enough of the tied rows, without ordering them.
-        under = df.where(k.isNull() | (k < F.lit(cutoff)))
-        ties = df.where(k == F.lit(cutoff)).limit(need - below)
-        return under.unionByName(ties).orderBy(k.asc_nulls_first())
-    candidates = df.where(k.isNull() | (k <= F.lit(cutoff)))
-    return candidates.orderBy(k.asc_nulls_first()).limit(n)
+        if chosen is not None:
+            return df.orderBy(k.asc_nulls_first())
+        lo, hi = lo + b * width, min(hi, lo + (b + 1) * width - 1)
+
+    under = df.where(k.isNull() | (k < F.lit(lo)))
+    ties = df.where(k == F.lit(lo)).limit(need - below)
+    return under.unionByName(ties).orderBy(k.asc_nulls_first())

@@ -18,9 +18,6 @@ from tabloom.plans import connections, viewing
 from tabloom.plans import duckdb_text as sql
 from tabloom.spec import CONNECTIONS, VIEWING
 
-# Relative standard deviation asked of the distinct-count sketch.
-CARDINALITY_RSD = 0.02
-
 # Deciles: 0.1, 0.2, ..., 0.9.
 DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
 
@@ -116,7 +113,7 @@ def approx_category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame
         (connections.TABLE, CONNECTIONS, _connection_features(spark, data_dir)),
     ):
         cols = list(spec.categorical) + [spec.label]
-        est = profiling.approx_distinct(cleaned, cols, rsd=CARDINALITY_RSD)
+        est = profiling.approx_distinct(cleaned, cols)
         parts.append(est.select(F.lit(table).alias("table_name"), "*"))
     return union_all(*parts)
 

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.operators import encoding, model, profiling
 from tabloom.operators.cleaning import clean
+from tabloom.operators.distribution import rebalance
 from tabloom.operators.scaling import first_rows, replicate
 from tabloom.plans import duckdb_text as sql
 from tabloom.plans.jobs import SWEEP_MULTIPLIERS, scaling_sweep, train_and_evaluate
-from tabloom.plans.fitted import fit_or_load
-from tabloom.sources.tables import read_table, table_path
+from tabloom.plans.fitted import fit_on
+from tabloom.sources.tables import read_table
 from tabloom.spec import CONNECTION_FIELDS, CONNECTIONS
 
 TABLE = "net_connections"
@@ -111,7 +112,7 @@ def enlarge_connections_cross(
     spark: SparkSession, data_dir: str, copies: int = DEFAULT_COPIES
 ) -> DataFrame:
     """The base with every row ``copies`` times; columns unchanged."""
-    return replicate(connections_base(spark, data_dir), copies)
+    return replicate(rebalance(connections_base(spark, data_dir)), copies)
 
 
 ENLARGE_CONNECTIONS_CROSS_SQL = (
@@ -121,12 +122,10 @@ ENLARGE_CONNECTIONS_CROSS_SQL = (
 
 
 def _fit_on_clean(spark: SparkSession, data_dir: str):
-    """The classifier fitted once on all cleaned rows (no enlargement), and the
+    """The classifier fitted on all cleaned rows (no enlargement), and the
     (lazy) cleaned rows to score; scoring is a narrow projection."""
-    fitted_model = fit_or_load(
-        spark, table_path(data_dir, TABLE), CONNECTIONS, lambda: connections_clean(spark, data_dir)
-    )
-    return fitted_model, connections_clean(spark, data_dir)
+    cleaned = connections_clean(spark, data_dir)
+    return fit_on(cleaned, CONNECTIONS), cleaned
 
 
 def connections_tree(spark: SparkSession, data_dir: str) -> DataFrame:

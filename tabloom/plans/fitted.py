@@ -1,61 +1,28 @@
-"""Models fitted once per input and reused by every job that reads them.
-
-The plan and connection classifiers are each fitted on a whole cleaned table.
-Several jobs need the same model (per-class accuracy, the tree node by node,
-predictions, confusion counts); fitting it once and saving it under the shared
-checkpoint folder makes them all describe the very same tree and saves a fit
-per job. The saved model is keyed by the source's path and fingerprint, the
-spec and the tree settings, so a changed source or setting gets a new fit.
-"""
+"""Fitting a spec's classifier on a whole cleaned table, and saving models."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.operators import model
 from tabloom.operators.distribution import materialize, rebalance
-from tabloom.session import (
-    path_exists,
-    publish,
-    remove_path,
-    source_fingerprint,
-    stable_path,
-)
+from tabloom.session import publish, remove_path
 from tabloom.spec import FeatureSpec
 
-# Bumped whenever the fitting code changes, so older saved models are not reused.
-MODEL_VERSION = "2"
-
 
-def fit_or_load(
-    spark: SparkSession,
-    source: str,
-    spec: FeatureSpec,
-    rows: Callable[[], DataFrame],
-    settings: model.TreeSettings | None = None,
-) -> PipelineModel:
-    """The model of ``spec`` fitted on ``rows()``, fitted at most once per source.
+def fit_on(rows: DataFrame, spec: FeatureSpec, settings: model.TreeSettings | None = None) -> PipelineModel:
+    """The model of ``spec`` fitted on ``rows``, a cleaned table.
 
-    ``rows`` builds the cleaned training table from ``source``. It is spread
-    evenly and persisted for the passes of the fit, then released.
+    The rows are spread evenly and persisted for the passes of the fit, then released.
     """
-    s = settings or model.TreeSettings.of(spec)
-    path = stable_path(
-        spark, "models", MODEL_VERSION, spec.name, repr(spec), repr(s),
-        source, source_fingerprint(spark, source),
-    )
-    if path_exists(spark, f"{path}/metadata"):
-        return PipelineModel.load(path)
-    cached, _ = materialize(rebalance(rows()))
+    cached, _ = materialize(rebalance(rows))
     try:
-        fitted = model.fit(cached, spec, s)
+        return model.fit(cached, spec, settings)
     finally:
         cached.unpersist()
-    return save_once(spark, fitted, path)
 
 
 def save_once(spark: SparkSession, fitted: PipelineModel, path: str) -> PipelineModel:

@@ -9,23 +9,19 @@ over the same tables, for tests.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.operators import encoding, model, profiling
 from tabloom.operators.cleaning import clean
-from tabloom.operators.scaling import double, expansion_factor, first_rows, row_count, union_all
+from tabloom.operators.scaling import double, first_rows, union_all
 from tabloom.plans import duckdb_text as sql
 from tabloom.plans.jobs import scaling_sweep, train_and_evaluate
 from tabloom.sources.csv import read_csv_lines
-from tabloom.plans.fitted import fit_or_load
-from tabloom.sources.tables import read_table, table_path
+from tabloom.plans.fitted import fit_on
+from tabloom.sources.tables import read_table
 from tabloom.spec import VIEWING
 
-log = logging.getLogger(__name__)
-
 TABLE = "viewing_log"
 LINES = "viewing_csv_lines"
 
@@ -118,12 +114,10 @@ VIEWING_FEATURE_VECTORS_SQL = sql.feature_vectors(
 
 
 def _fit_on_clean(spark: SparkSession, data_dir: str):
-    """The classifier fitted once on all cleaned rows (no enlargement), and the
+    """The classifier fitted on all cleaned rows (no enlargement), and the
     (lazy) cleaned rows to score; scoring is a narrow projection."""
-    fitted_model = fit_or_load(
-        spark, table_path(data_dir, TABLE), VIEWING, lambda: viewing_clean(spark, data_dir)
-    )
-    return fitted_model, viewing_clean(spark, data_dir)
+    cleaned = viewing_clean(spark, data_dir)
+    return fit_on(cleaned, VIEWING), cleaned
 
 
 def plan_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,16 +151,11 @@ def viewing_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def enlarge_viewing_doubling(spark: SparkSession, data_dir: str, times: int = 5) -> DataFrame:
     """The cleaned table enlarged by ``times`` doublings (32 copies of every row).
 
-    Logs input rows, enlarged rows and their ratio.
+    Whatever action runs the result also reports the input and enlarged row
+    counts, as the observed metrics ``base_rows`` and ``enlarged_rows``.
     """
-    cleaned = viewing_clean(spark, data_dir)
-    big = double(cleaned, times)
-    base_rows, big_rows = row_count(cleaned), row_count(big)
-    log.info(
-        "enlarged viewing rows: %d -> %d (factor %.1f)",
-        base_rows, big_rows, expansion_factor(base_rows, big_rows),
-    )
-    return big
+    rows = F.count(F.lit(1)).alias("rows")
+    return double(viewing_clean(spark, data_dir).observe("base_rows", rows), times).observe("enlarged_rows", rows)
 
 
 ENLARGE_VIEWING_DOUBLING_SQL = (

@@ -25,19 +25,21 @@ def read_csv(
     """Read CSV files as text columns.
 
     Without ``names`` the first line of each file is the header. With ``names``
-    the files have no header and columns are named by position; a name count
-    that differs from the files' field count is an error.
+    the files have no header and columns are named by position; a record with
+    another number of fields is an error. Files without records give no rows.
+    A quote inside a quoted field is written twice; a backslash is plain text.
     """
-    opts = dict(options or {})
+    opts = {"escape": '"', **(options or {})}
     if names is None:
         return spark.read.options(**opts).csv(path, header=True)
     df = spark.read.options(**opts).csv(path, header=False)
-    if len(df.columns) != len(names):
+    if df.columns and len(df.columns) != len(names):
         raise ValueError(
             f"{len(names)} column names given but the files at {path} have "
             f"{len(df.columns)} fields per line"
         )
-    return df.toDF(*names)
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    return spark.read.options(**opts, mode="FAILFAST").schema(schema).csv(path, header=False)
 
 
 def write_csv(
@@ -48,7 +50,11 @@ def write_csv(
     Values holding the separator or a quote are quoted, so reading the files
     back with :func:`read_csv` gives the same text.
     """
-    df.write.options(**dict(options or {})).csv(path, header=header, mode="errorifexists")
+    df.write.options(**{"escape": '"', **(options or {})}).csv(path, header=header, mode="errorifexists")
+
+
+# A comma with an even number of quotes after it.
+OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def _text_schema(width: int) -> str:
@@ -76,7 +82,7 @@ def read_csv_lines(
     adaptive execution, which broadcasts the header side only when its
     measured size is small and splits a file that holds a large share of lines.
     """
-    header_fields = F.split(F.col(line_col), ",")
+    header_fields = F.split(F.col(line_col), OUTSIDE_QUOTES)
     # One small row per file, written once: the width and the positions below
     # both read it without scanning the lines again.
     headers = settle(
@@ -102,7 +108,7 @@ def read_csv_lines(
     ).select(
         F.col(file_col),
         F.col(line_no_col),
-        F.from_csv(F.col(line_col), _text_schema(width)).alias("rec"),
+        F.from_csv(F.col(line_col), _text_schema(width), {"escape": '"'}).alias("rec"),
     )
     fields = F.array(*[F.col("rec").getField(f"f{i}") for i in range(width)])
     joined = records.join(positions, on=file_col, how="inner")

@@ -1,9 +1,9 @@
 """Streaming jobs over the tables of a data folder, run to completion.
 
-Each job keeps its checkpoint and sink at a path under ``spark.checkpoint.dir``
-derived from the job and its source, so running it again over the same source
-resumes from its checkpoint: rows already processed are neither lost nor
-processed twice, and the returned table is the same.
+Each job keeps its checkpoint and sink in a state folder. By default that is a
+new one under ``spark.checkpoint.dir``, so the result is that of the whole
+source. Given the folder of an earlier run, a job resumes there: rows already
+processed are neither lost nor processed twice.
 """
 
 from __future__ import annotations
@@ -13,33 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 from tabloom.plans import connections, viewing
 from tabloom.plans import duckdb_text as sql
 from tabloom.sources.tables import table_path
-from tabloom.session import stable_path
+from tabloom.session import fresh_path
 from tabloom.spec import CONNECTIONS, VIEWING
 from tabloom.streaming import jobs
 
-# Bumped whenever a job's output format changes, so old state is not reused.
-STATE_VERSION = "2"
 
-
-def _paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    root = stable_path(spark, "streams", job, STATE_VERSION, source)
+def _paths(spark: SparkSession, job: str, state: str | None) -> tuple[str, str]:
+    root = state or fresh_path(spark, f"streams/{job}")
     return f"{root}/sink", f"{root}/checkpoint"
 
 
-def streaming_viewing_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_viewing_clean(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Viewing events cleaned as they arrive and appended to a sink table."""
     source = table_path(data_dir, "viewing_log")
-    sink, checkpoint = _paths(spark, "viewing_clean", source)
+    sink, checkpoint = _paths(spark, "viewing_clean", state)
     return jobs.run_clean(spark, source, sink, checkpoint, VIEWING)
 
 
 STREAMING_VIEWING_CLEAN_SQL = viewing.VIEWING_CLEAN_SQL
 
 
-def streaming_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_category_counts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Running value counts of the viewing categories and the plan label."""
     source = table_path(data_dir, "viewing_log")
-    sink, checkpoint = _paths(spark, "category_counts", source)
+    sink, checkpoint = _paths(spark, "category_counts", state)
     return jobs.run_category_counts(spark, source, sink, checkpoint, VIEWING)
 
 
@@ -53,11 +50,11 @@ STREAMING_CATEGORY_COUNTS_SQL = (
 )
 
 
-def streaming_connection_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_connection_scoring(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Connections scored as they arrive by a classifier fitted once on the
     cleaned 50,000-row base (saved, so a restart scores with the same model)."""
     source = table_path(data_dir, "net_connections")
-    root = stable_path(spark, "streams", "connection_scoring", STATE_VERSION, source)
+    root = state or fresh_path(spark, "streams/connection_scoring")
     fitted = jobs.fitted_once(
         spark, lambda: connections.connections_base(spark, data_dir), CONNECTIONS, f"{root}/model"
     )

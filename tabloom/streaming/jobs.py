@@ -20,10 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabloom.functions.casts import fill_categorical_value
-from tabloom.operators import model as models
 from tabloom.operators.cleaning import clean
-from tabloom.operators.distribution import materialize, rebalance
-from tabloom.plans.fitted import save_once
+from tabloom.plans.fitted import fit_on, save_once
 from tabloom.session import is_directory, path_exists
 from tabloom.spec import CONNECTIONS, VIEWING, FeatureSpec
 
@@ -182,12 +180,7 @@ def fitted_once(
     """
     if path_exists(spark, f"{path}/metadata"):
         return PipelineModel.load(path)
-    rows, _ = materialize(rebalance(base()))
-    try:
-        fitted = models.fit(rows, spec)
-    finally:
-        rows.unpersist()
-    return save_once(spark, fitted, path)
+    return save_once(spark, fit_on(base(), spec), path)
 
 
 def score_stream(events: DataFrame, fitted: PipelineModel, spec: FeatureSpec = CONNECTIONS) -> DataFrame:

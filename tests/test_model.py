@@ -122,13 +122,12 @@ def _tree_text(m):
     return m.stages[-1].toDebugString.split("\n", 1)[1]
 
 
-def test_fit_replicated_equals_fit_on_copies(spark):
-    base = connections.connections_base(spark, sf_dir("0.001")).drop("conn_id").repartition(3)
-    for copies in (1, 5):
-        plain = model.fit(replicate(base, copies), CONNECTIONS)
-        pushed = model.fit_replicated(base, copies, CONNECTIONS)
-        assert pushed.stages[0].labelsArray == plain.stages[0].labelsArray
-        assert _tree_text(pushed) == _tree_text(plain)
+def test_too_many_values_fail_by_name(spark):
+    spec = FeatureSpec(name="l", categorical=("c",), numeric=("x",), label="y")
+    df = spark.range(2000).selectExpr("string(id) c", "double(id) x", "string(id) y")
+    for run in (model.fit, model.fit_encoder):
+        with pytest.raises(ValueError, match=r"c \(2000 values\), y \(2000 values\)"):
+            run(df, spec)
 
 
 def test_save_once_keeps_the_first_model(spark, golden, fitted, scratch):
@@ -173,17 +172,15 @@ def test_replication_keeps_vocabularies_and_accuracy(spark, golden, fitted):
     )
 
 
-def test_ranking_by_distributed_sort_matches_the_window(spark):
+def test_ranking_matches_sorting(spark):
     # Many values with tied counts, spread over several columns.
-    rows = [(f"v{i % 37}", f"w{(i * 7) % 23}", "x" if i % 5 else None) for i in range(400)]
-    df = spark.createDataFrame(rows, "a string, b string, c string").repartition(5)
-    in_task = bag(encoding.vocabulary(df, ["a", "b", "c"]).collect())
-    by_sort = bag(encoding.vocabulary(df, ["a", "b", "c"], limit=3).collect())
-    assert in_task == by_sort
-    labels_in_task = bag(encoding.label_index(df, "b").collect())
-    labels_by_sort = bag(encoding.label_index(df, "b", limit=2).collect())
-    assert labels_in_task == labels_by_sort
-    assert {r["idx"] for r in encoding.label_index(df, "c", limit=0).collect()} == {0, 1}
+    rows = [(f"v{i % 37}", f"w{(i * 7) % 23}") for i in range(400)]
+    df = spark.createDataFrame(rows, "a string, b string").repartition(5)
+    got = {(r["column_name"], r["value"]): r["idx"] for r in encoding.vocabulary(df, ["a", "b"]).collect()}
+    for k, name in enumerate("ab"):
+        values = [r[k] for r in rows]
+        order = sorted(set(values), key=lambda v: (-values.count(v), v))
+        assert [got[name, v] for v in order] == list(range(len(order)))
 
 
 def test_encodings_of_an_empty_table(spark):

@@ -105,24 +105,11 @@ def test_label_accuracy_matches_confusion(spark):
         assert r["train_accuracy"] == pytest.approx(right.get(r["label_idx"], 0) / r["rows"])
 
 
-def test_model_is_fitted_once_per_source(spark, tmp_path):
-    from tabloom.plans.fitted import fit_or_load
-    from tabloom.sources.tables import table_path
-
-    data = sf_dir("0.001")
-    source = table_path(data, "viewing_log")
-    first = fit_or_load(spark, source, VIEWING, lambda: viewing.viewing_clean(spark, data))
-    again = fit_or_load(spark, source, VIEWING, lambda: 1 / 0)
-    assert first.stages[-1].toDebugString == again.stages[-1].toDebugString
-
-    # A copy of the source at another path (or with other content) is fitted anew.
-    copy = str(tmp_path / "viewing_log.parquet")
-    spark.read.parquet(source).limit(500).write.parquet(copy)
-    calls = []
-
-    def rows():
-        calls.append(1)
-        return viewing.viewing_clean(spark, str(tmp_path))
-
-    fit_or_load(spark, copy, VIEWING, rows)
-    assert calls == [1]
+def test_a_rewritten_source_gives_new_results(spark, tmp_path):
+    from tabloom.streaming.feeds import streaming_viewing_clean
+
+    rows = spark.read.parquet(f"{sf_dir('0.001')}/viewing_log.parquet")
+    for n in (300, 100):
+        rows.limit(n).write.mode("overwrite").parquet(str(tmp_path / "viewing_log.parquet"))
+        assert streaming_viewing_clean(spark, str(tmp_path)).count() == n
+        assert sum(r["rows"] for r in viewing.plan_accuracy(spark, str(tmp_path)).collect()) == n

@@ -23,7 +23,7 @@ def test_cleaning_reads_only_named_columns(spark):
 def test_ordered_cut_pushes_its_filter_into_the_scan(spark):
     cut = first_rows(connections.connections_clean(spark, sf_dir("0.01")), 500, "conn_id")
     plan = _plan(cut)
-    assert "PushedFilters: [Or(IsNull(conn_id),LessThanOrEqual(conn_id," in plan
+    assert "PushedFilters: [Or(IsNull(conn_id),LessThan(conn_id," in plan
     assert "TakeOrderedAndProject" in plan
 
 

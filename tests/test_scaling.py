@@ -67,14 +67,14 @@ def test_first_rows_matches_sorting(spark):
     rows += [(rows[10][0], rows[10][1])] * 40 + [(2**40, "far"), (-(2**40), "low")]
     df = spark.createDataFrame(rows, "k long, v string").repartition(7)
     for n in (1, 37, 500, 2048, len(rows) - 1, len(rows) + 5):
-        got = first_rows(df, n, "k", buckets=16, candidate_slack=0).collect()
+        got = first_rows(df, n, "k", buckets=16).collect()
         assert bag(got) == bag(_brute_first(rows, n)), n
 
 
 def test_first_rows_puts_null_keys_first(spark):
     rows = [(None, "n1"), (3, "c"), (None, "n2"), (1, "a"), (2, "b")]
     df = spark.createDataFrame(rows, "k long, v string")
-    got = first_rows(df, 3, "k", buckets=2, candidate_slack=0).collect()
+    got = first_rows(df, 3, "k", buckets=2).collect()
     assert bag(got) == bag([(None, "n1"), (None, "n2"), (1, "a")])
 
 
@@ -97,17 +97,18 @@ def test_enlarged_bag_keeps_shares(spark):
     assert share(df) == share(replicate(df, 3))
 
 
-def test_rebalance_leaves_well_spread_tables_alone(spark):
-    df = spark.range(0, 1000, numPartitions=64)
-    assert rebalance(df) is df
-    assert rebalance(df, force=True).rdd.getNumPartitions() == target_partitions(spark)
+def test_first_rows_is_exact_over_a_wide_key_range(spark):
+    df = spark.range(1000).selectExpr("id * 9007199254740993 - 4611686018427387904 as k")
+    heavy = df.unionByName(spark.range(25_000).selectExpr("cast(7 as long) as k"))
+    for n in (1, 511, 513, 25_999, 30_000):
+        assert first_rows(heavy, n, "k").count() == min(n, 26_000)
 
 
 def test_first_rows_cut_inside_a_heavy_key(spark):
     # One key value holds most rows (all identical); the cut falls inside it.
     rows = [(k, f"v{k}") for k in range(100)] + [(50, "v50")] * 3000
     df = spark.createDataFrame(rows, "k long, v string").repartition(5)
-    got = first_rows(df, 120, "k", buckets=8, candidate_slack=0).collect()
+    got = first_rows(df, 120, "k", buckets=8).collect()
     assert bag(got) == bag(_brute_first(rows, 120))
     assert [r["k"] for r in got] == sorted(r["k"] for r in got)
 
