@@ -128,10 +128,17 @@ def language_scores(docs: DataFrame, order: int = 2) -> DataFrame:
 def document_scores(grams: np.ndarray, inside: np.ndarray, sizes: np.ndarray, totals: np.ndarray, words: int) -> np.ndarray:
     """Mean log score of each document of a block; not a number for those without words."""
     doc = np.repeat(np.arange(len(sizes)), sizes)
-    _, at = np.unique(grams[inside], return_inverse=True)
+    hashed = grams[inside]
+    # Documents ascend, so a stable sort puts the copies of an n-gram in one document side by side.
+    order = np.argsort(hashed, kind="stable")
+    hashed, owner = hashed[order], np.broadcast_to(doc, grams.shape)[inside][order]
+    new = np.append(True, hashed[1:] != hashed[:-1])[: len(hashed)]
+    first = np.flatnonzero(new | np.append(True, owner[1:] != owner[:-1])[: len(hashed)])
+    own = np.diff(np.append(first, len(hashed)))
+    others_have = np.zeros(len(hashed))
+    others_have[order] = totals[np.cumsum(new) - 1] - np.repeat(own, own)
     counts = np.zeros(grams.shape)
-    _, own, n = np.unique(np.broadcast_to(doc, grams.shape)[inside] * (len(totals) + 1) + at, return_inverse=True, return_counts=True)
-    counts[inside] = totals[at] - n[own]
+    counts[inside] = others_have
     others = np.maximum(1, words - sizes)[doc]
     score = np.maximum(counts[0], 1) / others
     for n in range(1, len(grams)):
