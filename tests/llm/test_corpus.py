@@ -146,7 +146,10 @@ def test_page_text(spark):
     assert got[0]["n_chars"] == len(want)
 
 
-def test_nearest_codes_equal_brute_force(spark):
+@pytest.mark.parametrize("size", [20, 1 << 18])
+def test_nearest_codes_equal_brute_force(spark, monkeypatch, size):
+    monkeypatch.setattr(hamming, "BLOCK", size)
+    monkeypatch.setattr(hamming, "ASKED", size)
     pick = random.Random(3)
     codes = [pick.getrandbits(64) for _ in range(300)] + [5] * 40
     signed = [(k, c - (1 << 64) if c >> 63 else c) for k, c in enumerate(codes)] + [(999, None)]
@@ -155,3 +158,6 @@ def test_nearest_codes_equal_brute_force(spark):
     for q in range(0, 340, 60):
         want = sorted(((c ^ codes[q]).bit_count(), k) for k, c in enumerate(codes))[:5]
         assert [(r["distance"], r["vec_id"]) for r in got if r["query_id"] == q] == want
+    assert hamming.nearest(items.limit(0), items).count() == hamming.nearest(items, items.limit(0)).count() == 0
+    few = hamming.nearest(items.filter("vec_id < 3"), items.filter("vec_id = 7"), k=5).collect()
+    assert sorted(r["vec_id"] for r in few) == [0, 1, 2]
