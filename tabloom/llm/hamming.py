@@ -25,9 +25,9 @@ from tabloom.llm.storage import stored
 BITS = 64
 SEGMENTS = 4
 WIDTH = BITS // SEGMENTS
-#: Codes that are indexed together.
+#: Most codes that are indexed together.
 BLOCK = 1 << 18
-#: Queries that a block answers together.
+#: Most queries that a block answers together.
 ASKED = 1 << 14
 #: Lookups, and codes they find, that are held at once.
 HELD = 1 << 21
@@ -109,8 +109,15 @@ def first_of_each(query: np.ndarray, distance: np.ndarray, place: np.ndarray, k:
 
 
 def packed(rows: DataFrame, size: int) -> DataFrame:
-    """An id and a code column as blocks of about ``size`` rows: two arrays each, ordered by id."""
+    """An id and a code column as blocks of at most about ``size`` rows: two arrays each, ordered by id.
+
+    Up to that size, the number of blocks grows with the square root of the
+    table: larger tables get more blocks to share out, and larger ones, which
+    are faster to search.
+    """
     names = rows.columns
+    rows = stored(rows, "codes")
+    blocks = 1 + int(rows.count() ** 0.5 / 64)
 
     def block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held).sort_by([(name, "ascending") for name in names]).combine_chunks()
@@ -127,7 +134,7 @@ def packed(rows: DataFrame, size: int) -> DataFrame:
         if held:
             yield block(held)
 
-    return rows.mapInArrow(run, ", ".join(f"{name} array<{kind}>" for name, kind in rows.dtypes))
+    return rows.coalesce(blocks).mapInArrow(run, ", ".join(f"{name} array<{kind}>" for name, kind in rows.dtypes))
 
 
 def best(rows: DataFrame, key: str, order: list[str], k: int) -> DataFrame:
