@@ -10,8 +10,9 @@ in small nodes exhaustively.
 
 Groups of copies can be huge. So sets that are equal are compared once, links
 to first documents are joined into components before the exhaustive step, and
-that step only compares documents of different components. Every link is
-confirmed on the full sets.
+that step only looks for links between different components: each small node is
+compared inside one task, which gives at most one link per member. Every link
+is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.llm.graph import components
@@ -31,9 +32,10 @@ from tabloom.llm.words import filled, grams, hashes, mix, spaced_words, text_bat
 SKETCH = 128
 #: Trees; a pair of similarity 0.8 shares the first element of at least one with probability 1 - 0.2^16.
 TREES = 16
-#: Nodes with at most so many documents are compared without further branching.
-SMALL = 200
-#: Branchings after which a node is compared whatever its size.
+#: Nodes with at most so many documents, and shingles in them, are compared without further branching.
+SMALL = 1 << 12
+SMALL_SHINGLES = 1 << 20
+#: Branchings after which a node that is still large is compared block by block.
 DEPTH = 4
 #: Standard errors by which an estimate may fall short before a pair is not confirmed on the full sets.
 MARGIN = 4
@@ -75,15 +77,28 @@ def sketched(docs: DataFrame, words: int) -> DataFrame:
     )
 
 
-def likely(similarity: float, n: str, m: str, a: str, b: str) -> Column:
-    """Whether sets of ``n`` and ``m`` elements with sketches ``a`` and ``b`` may be that similar.
+def near_enough(similarity: float) -> float:
+    """How many elements two sketches agree on at least, if the sets may be that similar.
 
-    The share of elements on which two sketches agree estimates the sets'
-    similarity, which is at most the ratio of their sizes.
+    The share of elements on which sketches agree estimates the sets' similarity.
     """
-    near = similarity - MARGIN * (similarity * (1 - similarity) / SKETCH) ** 0.5
-    agree = F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
-    return (F.least(n, m) >= F.greatest(n, m) * (similarity - 1e-9)) & (agree >= near * SKETCH)
+    return SKETCH * (similarity - MARGIN * (similarity * (1 - similarity) / SKETCH) ** 0.5)
+
+
+def sketch_rows(column: pa.Array) -> np.ndarray:
+    """A column of sketches as one row each."""
+    return column.flatten().to_numpy().reshape(-1, SKETCH)
+
+
+def likely(pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sketches ``sketch_a`` and ``sketch_b`` allow the similarity asked for."""
+
+    def run(arrow: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrow:
+            agree = (sketch_rows(batch.column("sketch_a")) == sketch_rows(batch.column("sketch_b"))).sum(1)
+            yield batch.select(["a", "b"]).filter(pa.array(agree >= near_enough(similarity)))
+
+    return pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(run, pairs.select("a", "b").schema)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -106,7 +121,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
 def first_nodes(sets: DataFrame) -> DataFrame:
     """Each set's place after the first branching of every tree: ``id`` and ``node``."""
     starts = F.slice("sketch", 1, TREES)
-    return sets.select("id", F.posexplode(starts)).select("id", F.xxhash64("pos", "col").alias("node"))
+    return sets.select("id", "n_shingles", F.posexplode(starts)).select("id", "n_shingles", F.xxhash64("pos", "col").alias("node"))
 
 
 def hub_pairs(nodes: DataFrame) -> DataFrame:
@@ -116,30 +131,107 @@ def hub_pairs(nodes: DataFrame) -> DataFrame:
 
 
 def mixed_nodes(members: DataFrame) -> DataFrame:
-    """Members of the nodes that hold more than one component, with the node's size and largest component."""
-    parts = members.groupBy("node", "component").agg(F.count("*").alias("n"))
-    about = parts.groupBy("node").agg(
-        F.sum("n").alias("size"), F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("main")
-    )
+    """Members of the nodes that hold more than one component, with the node's size.
+
+    A size over 1 is how many times the node is too large to be compared at once.
+    """
+    parts = members.groupBy("node", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    size = F.greatest(F.sum("n") / SMALL, F.least(F.sum("shingles") / SMALL_SHINGLES, F.sum("n") / 2))
+    about = parts.groupBy("node").agg(size.alias("size"), F.count("*").alias("parts"))
     return members.join(about.filter("parts > 1").drop("parts"), "node")
 
 
 def branched(large: DataFrame, similarity: float) -> DataFrame:
     """The children of large nodes: each path selects elements so that one is shared on average."""
     chance = F.lit(1 / (similarity * SKETCH))
-    picked = large.select("id", "component", "n_shingles", "sketch", "node", F.posexplode("sketch").alias("at", "token"))
-    picked = picked.filter(F.pmod(F.xxhash64("node", "at"), F.lit(1 << 30)) < chance * (1 << 30))
-    return picked.withColumn("node", F.xxhash64("node", "at", "token")).drop("at", "token")
-
-
-def leaf_pairs(leaves: DataFrame, similarity: float) -> DataFrame:
-    """Likely pairs between a node's components. Members of its largest component are never compared with each other."""
-    carried = ("id", "component", "n_shingles", "sketch")
-    others = leaves.filter("component != main").select("node", *(F.col(c).alias(f"{c}_a") for c in carried))
-    new = (F.col("component_a") != F.col("component")) & likely(similarity, "n_shingles_a", "n_shingles", "sketch_a", "sketch")
-    return others.join(leaves, (others["node"] == leaves["node"]) & new).select(
-        F.greatest("id_a", "id").alias("a"), F.least("id_a", "id").alias("b")
+    places = F.filter(
+        F.sequence(F.lit(0), F.lit(SKETCH - 1)), lambda at: F.pmod(F.xxhash64("node", at), F.lit(1 << 30)) < chance * (1 << 30)
     )
+    picked = large.select("id", "component", "n_shingles", "sketch", "node", F.explode(places).alias("at"))
+    return picked.withColumn("node", F.xxhash64("node", "at", F.get("sketch", "at"))).drop("at")
+
+
+def blocked(large: DataFrame) -> DataFrame:
+    """Nodes that no branching made small, cut into blocks: every two blocks of a node meet in a node of their own."""
+    blocks = F.ceil(F.col("size") * 2).cast("int")
+    own, other = F.pmod(F.xxhash64("id"), blocks).cast("int"), F.col("other")
+    met = large.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return met.withColumn("node", F.xxhash64("node", F.least("own", other), F.greatest("own", other))).drop("own", "other")
+
+
+def whole_nodes(arrow: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of one node after another, from batches that are sorted by node."""
+    held = None
+    for batch in arrow:
+        held = pa.concat_batches([held, batch]) if held else batch
+        starts = np.unique(held.column("node").to_numpy(), return_index=True)[1]
+        for a, b in zip(starts[:-1], starts[1:]):
+            yield held.slice(a, b - a)
+        held = held.slice(starts[-1]) if len(starts) else None
+    if held:
+        yield held
+
+
+def by_node(rows: DataFrame) -> DataFrame:
+    return rows.repartition("node").sortWithinPartitions("node")
+
+
+def near_later(k: int, sketch: np.ndarray, sizes: np.ndarray, component: np.ndarray, similarity: float) -> np.ndarray:
+    """Members after the ``k``-th, of another component, that may be as similar to it."""
+    later = k + 1 + np.flatnonzero(component[k + 1 :] != component[k])
+    later = later[np.minimum(sizes[later], sizes[k]) >= np.maximum(sizes[later], sizes[k]) * (similarity - 1e-9)]
+    return later[(sketch[later] == sketch[k]).sum(1) >= near_enough(similarity)]
+
+
+def likely_members(leaves: DataFrame, similarity: float) -> DataFrame:
+    """Members of small nodes that may be near-duplicates of a member from another component."""
+
+    def run(arrow: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node in whole_nodes(arrow):
+            component = node.column("component").dictionary_encode().indices.to_numpy()
+            sketch, sizes = sketch_rows(node.column("sketch")), node.column("n_shingles").to_numpy()
+            there = np.zeros(len(sizes), bool)
+            for k in range(len(sizes) - 1):
+                near = near_later(k, sketch, sizes, component, similarity)
+                there[near] = True
+                there[k] |= len(near) > 0
+            if there.any():
+                yield node.filter(pa.array(there))
+
+    leaves = leaves.select("node", "id", "component", "n_shingles", "sketch")
+    return by_node(leaves).mapInArrow(run, leaves.schema)
+
+
+def node_links(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join a node's components, confirmed on its members' full sets.
+
+    One link is enough to join two components, so a node never gives more links than it has members.
+    """
+
+    def run(arrow: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node in whole_nodes(arrow):
+            codes, sizes = shingle_sets(node.column("text"), words)
+            sets = np.split(codes, np.cumsum(sizes)[:-1])
+            component = node.column("component").dictionary_encode().indices.to_numpy()
+            sketch, links = sketch_rows(node.column("sketch")), []
+            for k, own in enumerate(sets):
+                near = near_later(k, sketch, sizes, component, percent / 100)
+                near = near[sizes[near] > 0]
+                if not len(near) or not len(own):
+                    continue
+                others = np.concatenate([sets[other] for other in near])
+                same = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
+                shared = np.add.reduceat(same, np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+                for other in near[100 * shared >= percent * (sizes[near] + len(own) - shared)]:
+                    if component[other] != component[k]:
+                        links.append((k, other))
+                        component = np.where(component == component[other], component[k], component)
+            if links:
+                ids = node.column("id")
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(side)) for side in zip(*links)], ["a", "b"])
+
+    texts = members.drop("n_shingles").join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
+    return by_node(texts).mapInArrow(run, members.select(F.col("id").alias("a"), F.col("id").alias("b")).schema)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -164,22 +256,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     own = sets.select("id", "n_shingles", "sketch")
     nodes = first_nodes(own)
     pairs = hub_pairs(nodes).join(own.toDF("a", "n", "sketch_a"), "a").join(own.toDF("b", "m", "sketch_b"), "b")
-    pairs = pairs.filter(likely(similarity, "n", "m", "sketch_a", "sketch_b")).select("a", "b").distinct()
+    pairs = likely(pairs.filter(F.least("n", "m") >= F.greatest("n", "m") * (similarity - 1e-9)), similarity)
     same = usable.join(sets.drop("sketch"), by_set).filter("doc_id > id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     links = stored(confirmed(pairs, docs, words, percent).distinct(), "hub-links")
     found = stored(components(links), "components")
 
     component = F.coalesce("component_id", "id").alias("component")
-    members = nodes.join(found, "id", "left").select("id", "node", component)
-    level = stored(mixed_nodes(members).join(own, "id"), "nodes")
-    close = leaf_pairs(level.filter(F.col("size") <= SMALL), similarity)
-    for depth in range(1, DEPTH + 1):
-        large = level.filter(F.col("size") > SMALL)
-        if large.isEmpty():
+    members = nodes.join(found, "id", "left").select("id", "node", "n_shingles", component)
+    level = stored(mixed_nodes(members).join(own.drop("n_shingles"), "id"), "nodes")
+    leaves = level.filter("size <= 1")
+    for _ in range(DEPTH):
+        level = level.filter("size > 1")
+        if level.isEmpty():
             break
-        level = stored(mixed_nodes(branched(large, similarity)), "nodes")
-        close = close.unionByName(leaf_pairs(level if depth == DEPTH else level.filter(F.col("size") <= SMALL), similarity))
-    more = confirmed(stored(close.distinct(), "pairs"), docs, words, percent)
+        level = stored(mixed_nodes(branched(level, similarity)), "nodes")
+        leaves = leaves.unionByName(level.filter("size <= 1"))
+    leaves = leaves.unionByName(blocked(level.filter("size > 1")))
+    more = node_links(stored(likely_members(leaves, similarity), "members"), docs, words, percent)
     groups = components(links.unionByName(more).unionByName(same)).withColumnRenamed("id", "doc_id")
 
     component = F.coalesce("component_id", "doc_id")

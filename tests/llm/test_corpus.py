@@ -52,7 +52,10 @@ def shingles(text, n):
     return {tuple(w[i : i + n]) for i in range(max(1, len(w) - n + 1))} if w else set()
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("small", [near_dedup.SMALL, 4])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, small):
+    monkeypatch.setattr(near_dedup, "SMALL", small)
+    monkeypatch.setattr(near_dedup, "DEPTH", 0)  # nodes over the limit are compared in blocks at once
     texts = list(ODD) + ["a b c", "one"]
     for base in range(6):  # copies with more and more changed words
         text = words(base, 120)
