@@ -63,7 +63,9 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns and one row of every group of equal texts.
 
     The row with the largest doc_id stays; of rows equal in text and doc_id, one.
+    A text whose rows all lack a doc_id keeps one of them.
     """
-    found = duplicate_groups(docs).filter("kept").select("doc_id").distinct()
-    once = docs.join(found.withColumnRenamed("doc_id", "_keep_id"), F.col("doc_id").eqNullSafe(F.col("_keep_id")), "left_semi")
-    return once
+    chosen = F.struct("doc_id", "digest").alias("_row")
+    kept = duplicate_groups(docs).filter("kept").select(chosen).distinct()
+    rows = docs.withColumn("_row", F.struct("doc_id", sha256_digest(folded(F.col("text"))).alias("digest")))
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

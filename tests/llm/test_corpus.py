@@ -87,6 +87,13 @@ def test_exact_duplicates(spark):
     assert exact_dedup.without_duplicates(table(spark, texts)).count() == 5
 
 
+def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
+    rows = [(1, "a"), (1, "a"), (1, "A"), (1, "b"), (2, "b"), (None, "c"), (None, "c"), (None, "b"), (None, "d"), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = exact_dedup.without_duplicates(docs).collect()
+    assert sorted((r["doc_id"] or 0, (r["text"] or "").lower()) for r in got) == [(0, ""), (0, "c"), (0, "d"), (1, "a"), (2, "b")]
+
+
 def test_mixing_meets_the_rates(spark):
     docs = table(spark, [f"text {k}" for k in range(6000)])
     rates = spark.createDataFrame([("s0", 0.5), ("s1", 20.0), ("s2", None)], "source string, rate double")
