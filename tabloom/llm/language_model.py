@@ -96,7 +96,7 @@ def total_part(table: pa.Table) -> pa.Table:
     return pa.table([table.column("block"), table.column("part"), lists], ["block", "part", "totals"])
 
 
-def language_scores(docs: DataFrame, order: int = 2) -> DataFrame:
+def language_scores(docs: DataFrame, order: int = 3) -> DataFrame:
     """How likely each text is under n-gram counts of all other documents.
 
     Returns one row per input row: ``doc_id``, ``n_words`` and ``score``, the

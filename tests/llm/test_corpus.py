@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 
@@ -126,11 +127,16 @@ def test_language_scores_prefer_usual_texts(spark):
     assert got[0]["score"] > -0.5 > got[3]["score"] and got[4]["score"] is None
     # By hand: "a b" occurs twice elsewhere, "a" twice; six other words.
     small = by_id(language_model.language_scores(table(spark, ["a b", "a b c", "A B c"])))
-    import math
-
     assert small[0]["score"] == pytest.approx((math.log(2 / 6) + math.log(1)) / 2)
 
 
+def test_language_scores_know_three_words_in_a_row(spark):
+    # Both texts hold pairs that others have as often; only the first one's three words occur together elsewhere.
+    got = by_id(language_model.language_scores(table(spark, ["a b c", "d e f", "a b c", "d e x", "y e f"])))
+    assert got[0]["score"] == pytest.approx((math.log(1 / 12) + 0 + 0) / 3)
+    assert got[1]["score"] == pytest.approx((math.log(1 / 12) + 0 + math.log(0.4 * 1 / 2)) / 3)
+
+
 def test_secrets_and_linked_parts(spark):
     # Made-up credentials.
     access, key = "AKIA" + "Q7" * 8, "aB3/" * 10
