@@ -125,21 +125,52 @@ def chains(at_a: np.ndarray, at_b: np.ndarray) -> list[list[tuple[int, int, int]
     return out
 
 
-def aligned(chain: list[tuple[int, int, int]], a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, int, int]:
-    """Where the passage begins and ends in both texts, and how many words are the same.
+def agreeing(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words are the same from the beginning on."""
+    n = min(len(a), len(b))
+    return int(np.argmin(np.append(a[:n] == b[:n], False)))
 
-    Both ends grow while the words agree; between stretches the words are aligned.
+
+def same_parts(chain: list[tuple[int, int, int]], a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """Where the chain's parts that are mostly the same begin and end in both texts.
+
+    Both ends of a part grow while the words agree; between stretches the words
+    are aligned. Usually the whole chain is one part. If too little of it is the
+    same, every run of its stretches that passes by itself is a part, without
+    ends that add more gap than words.
     """
     (a0, b0, _), (a1, b1, n) = chain[0], chain[-1]
     a1, b1 = a1 + n, b1 + n
-    same = sum(n for _, _, n in chain)
-    for (x, y, n), (u, v, _) in zip(chain, chain[1:]):
-        gap = SequenceMatcher(None, a[x + n : u].tolist(), b[y + n : v].tolist(), autojunk=False)
-        same += sum(m.size for m in gap.get_matching_blocks())
-    back, ahead = min(a0, b0), min(len(a) - a1, len(b) - b1)
-    back = int(np.argmin(np.append(a[a0 - back : a0][::-1] == b[b0 - back : b0][::-1], False)))
-    ahead = int(np.argmin(np.append(a[a1 : a1 + ahead] == b[b1 : b1 + ahead], False)))
-    return a0 - back, a1 + ahead, b0 - back, b1 + ahead, same + back + ahead
+    gaps = [(a[x + n : u], b[y + n : v]) for (x, y, n), (u, v, _) in zip(chain, chain[1:])]
+    inner = [SequenceMatcher(None, x.tolist(), y.tolist(), autojunk=False).get_matching_blocks() for x, y in gaps]
+    filled_in = [0, *(sum(m.size for m in found) for found in inner)]
+    before, after = agreeing(a[:a0][::-1], b[:b0][::-1]), agreeing(a[a1:], b[b1:])
+    words = sum(n for _, _, n in chain) + sum(filled_in) + before + after
+    if words >= PART and words >= SAME * (max(a1 - a0, b1 - b0) + before + after):
+        return [(a0 - before, a1 + after, b0 - before, b1 + after)]
+    if words < PART or len(chain) == 1:
+        return []
+    at_a, at_b, n = np.array(chain).T
+    end_a, end_b, filled_in = at_a + n, at_b + n, np.array(filled_in)
+    back = np.array([before, *(agreeing(x[::-1], y[::-1]) for x, y in gaps)])
+    ahead = np.array([*(agreeing(x, y) for x, y in gaps), after])
+    unlike = np.array([0, *(len(x) + len(y) for x, y in gaps)]) - 2 * filled_in
+    same = np.cumsum(n + filled_in)
+    score = same - GAP_COST * np.cumsum(unlike)
+    parts, reached = [], -1
+    for i in range(len(n)):
+        words = same[i:] - same[i] + n[i] + back[i] + ahead[i:]
+        span = np.maximum(end_a[i:] - at_a[i], end_b[i:] - at_b[i]) + back[i] + ahead[i:]
+        ends_well = score[i:] >= np.maximum.accumulate(score[i:])
+        begins_well = np.minimum.accumulate((score - n)[i:]) >= score[i] - n[i]
+        passing = np.flatnonzero((words >= PART) & (words >= SAME * span) & ends_well & begins_well)
+        if len(passing) and i + passing[-1] > reached:
+            reached = i + int(passing[-1])
+            grown = int(ahead[reached])
+            parts.append((at_a[i] - back[i], end_a[reached] + grown, at_b[i] - back[i], end_b[reached] + grown))
+        if reached == len(n) - 1:
+            break
+    return parts
 
 
 def shared_parts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -157,8 +188,7 @@ def shared_parts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                     if max(x) + SEED > len(one) or max(y) + SEED > len(two):
                         continue  # another text under the same id
                     for chain in chains(x, y):
-                        a0, a1, b0, b1, same = aligned(chain, one, two)
-                        if same >= PART and same >= SAME * max(a1 - a0, b1 - b0):
+                        for a0, a1, b0, b1 in same_parts(chain, one, two):
                             rows += [(0, k, a0, a1), (1, k, b0, b1)]
                 side, k, start, end = np.array(rows, np.int32).reshape(-1, 4).T
                 ids = pa.chunked_array([batch.column("a"), batch.column("b")]).take(pa.array(side * np.int64(batch.num_rows) + k))

@@ -7,6 +7,7 @@ import math
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,6 +122,23 @@ def test_repeated_passages(spark):
     assert (got[0]["start"], got[0]["end"]) == (100, 180) and got[3]["n_words"] >= 70
 
 
+def spans(df):
+    return sorted((r["doc_id"], r["start"], r["end"]) for r in df.collect())
+
+
+def test_passages_with_other_text_between_are_each_found(spark):
+    header, footer = words(1, 60), words(2, 60)
+    texts = [" ".join(header + words(10 + k, 100) + footer) for k in range(3)]
+    assert spans(passages.repeated_passages(table(spark, texts))) == [(k, a, a + 60) for k in range(3) for a in (0, 160)]
+
+
+def test_every_stretch_that_is_the_same_by_itself_is_found():
+    # Stretches of 15 words in both texts; the first two are close enough to pass together, none passes alone.
+    shared, a, b = words(3, 45), words(4, 46), words(5, 46)
+    one, two = (passages.hashes(pa.array(shared[:15] + x[:6] + shared[15:30] + x[6:] + shared[30:])) for x in (a, b))
+    assert passages.same_parts([(0, 0, 15), (21, 21, 15), (76, 76, 15)], one, two) == [(0, 36, 0, 36)]
+
+
 def test_language_scores_prefer_usual_texts(spark):
     usual = " ".join(words(5, 50))
     got = by_id(language_model.language_scores(table(spark, [usual, usual + " x", usual, " ".join(words(6, 50)), None])))
