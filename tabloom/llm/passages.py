@@ -62,10 +62,21 @@ def seeds(docs: DataFrame) -> DataFrame:
 
 
 def shared_seeds(found: DataFrame) -> DataFrame:
-    """Seeds in common with the first document that has them: ``a``, ``b`` and the places in both, in order."""
-    first = found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-    first = first.filter("first.doc_id < last").select("seed", F.col("first.doc_id").alias("b"), F.col("first.at").alias("at_b"))
-    both = found.join(first, "seed").filter("doc_id > b").select(F.col("doc_id").alias("a"), "b", F.col("at").alias("at_a"), "at_b")
+    """Seeds in common with the first document that has them: ``a``, ``b`` and the places in both, in order.
+
+    Where the first document has a seed again, the later places are linked to
+    the last document that has it, so every copy in every document has a link.
+    """
+    place = F.struct("doc_id", "at")
+    ends = found.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first.doc_id < last.doc_id")
+    again = F.col("doc_id") == F.col("first.doc_id")
+    both = found.join(ends, "seed").filter(~again | (F.col("at") > F.col("first.at")))
+    both = both.select(
+        F.when(again, F.col("last.doc_id")).otherwise(F.col("doc_id")).alias("a"),
+        F.col("first.doc_id").alias("b"),
+        F.when(again, F.col("last.at")).otherwise(F.col("at")).alias("at_a"),
+        F.when(again, F.col("at")).otherwise(F.col("first.at")).alias("at_b"),
+    )
     lists = both.groupBy("a", "b").agg(F.array_sort(F.collect_set(F.struct("at_a", "at_b"))).alias("seeds"))
     return lists.filter(F.size("seeds") > 1).select("a", "b", F.col("seeds.at_a").alias("at_a"), F.col("seeds.at_b").alias("at_b"))
 
@@ -98,6 +109,8 @@ def chains(at_a: np.ndarray, at_b: np.ndarray) -> list[list[tuple[int, int, int]
     stretch. A stretch extends the chain that leaves it the highest score: the
     words matched so far less the cost of the gaps.
     """
+    order = np.lexsort((at_a, at_a - at_b))  # a passage that one text holds twice gives two distances in turn
+    at_a, at_b = at_a[order], at_b[order]
     same = (np.diff(at_a - at_b) == 0) & (np.diff(at_a) <= WINDOW + SEED)
     first = np.flatnonzero(np.append(True, ~same))
     last = np.append(first[1:], len(at_a)) - 1

@@ -139,6 +139,12 @@ def test_every_stretch_that_is_the_same_by_itself_is_found():
     assert passages.same_parts([(0, 0, 15), (21, 21, 15), (76, 76, 15)], one, two) == [(0, 36, 0, 36)]
 
 
+def test_all_copies_in_the_first_document_are_found(spark):
+    shared = words(1, 80)
+    texts = [" ".join(words(10, 50) + shared + words(11, 50) + shared), " ".join(words(12, 30) + shared), " ".join(shared)]
+    assert spans(passages.repeated_passages(table(spark, texts))) == [(0, 50, 130), (0, 180, 260), (1, 30, 110), (2, 0, 80)]
+
+
 def test_language_scores_prefer_usual_texts(spark):
     usual = " ".join(words(5, 50))
     got = by_id(language_model.language_scores(table(spark, [usual, usual + " x", usual, " ".join(words(6, 50)), None])))
