@@ -25,6 +25,8 @@ BESIDE = re.compile(
     r"(?:^|[^a-z])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|dialog|disqus|footer|masthead|menu|modal"
     r"|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[^a-z])"
 )
+#: Those of them that may hold more text than the article.
+REPLIES = re.compile(r"(?:^|[^a-z])(?:comments?|disqus|related|respond)(?:$|[^a-z])")
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
     " header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -43,11 +45,18 @@ NEIGHBOUR = 0.2
 
 
 class Page(HTMLParser):
-    """Reads a page into a tree of elements and a list of text blocks."""
+    """Reads a page into a tree of elements and a list of text blocks.
 
-    def __init__(self, html: str):
+    ``around`` has the numbers of start tags that stand around the article,
+    whatever their names say.
+    """
+
+    def __init__(self, html: str, around: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.outside = ["#root"], [-1], [False]
+        self.around, self.started = around, 0
+        self.never, self.plain = [False], [0]
+        self.beside: dict[int, tuple[int, str]] = {}
         self.stack = [0]
         self.blocks: list[tuple[int, str, float]] = []
         self.parts: list[str] = []
@@ -65,6 +74,7 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         block = tag in BLOCKS
+        self.started += 1
         if block:
             self.end_block()
             top = self.tags[self.stack[-1]]
@@ -78,14 +88,19 @@ class Page(HTMLParser):
         about = " ".join(str(values.get(k) or "") for k in ("class", "id", "role")).lower()
         hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in (values.get("style") or "").replace(" ", "")
         around = {self.tags[k] for k in self.stack}
-        outside = tag in OUTSIDE or hidden or tag == "header" and not around & {"article", "main"}
-        outside = outside or tag not in ("html", "body", "article", "main") and bool(BESIDE.search(about))
+        never = tag in OUTSIDE or hidden or tag == "header" and not around & {"article", "main"}
+        named = self.started not in self.around and tag not in ("html", "body", "article", "main") and bool(BESIDE.search(about))
+        outside = never or named
         if tag in VOID or not (block or outside):
             return
         self.tags.append(tag)
         self.parents.append(self.stack[-1])
         self.outside.append(self.outside[self.stack[-1]] or outside)
+        self.never.append(self.never[self.stack[-1]] or never)
+        self.plain.append(0)
         self.stack.append(len(self.tags) - 1)
+        if named and not self.never[-1]:
+            self.beside[self.stack[-1]] = self.started, about
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -100,14 +115,41 @@ class Page(HTMLParser):
                 return  # an inline end tag closes nothing around its block
 
     def handle_data(self, data: str) -> None:
+        if not self.never[self.stack[-1]] and not self.in_link:
+            self.plain[self.stack[-1]] += len(data.strip())
         if not self.outside[self.stack[-1]]:
             self.parts.append(data)
             self.linked += len(data) * self.in_link
 
 
+def wrappers(page: Page) -> frozenset[int]:
+    """Start tags named like something beside the article that stand around it.
+
+    They hold all of the page's articles, or most of the text outside links that
+    is left without what stands beside the article inside them.
+    """
+    kind = "article" if any(tag == "article" and not never for tag, never in zip(page.tags, page.never)) else "main"
+    articles = [int(tag == kind and not never) for tag, never in zip(page.tags, page.never)]
+    held, every, total, found = list(page.plain), sum(articles), sum(page.plain), set()
+    for node in range(len(held) - 1, 0, -1):
+        if node in page.beside:
+            started, about = page.beside[node]
+            replies = bool(REPLIES.search(about))
+            if articles[node] == every > 0 and not replies or held[node] > total / 2 and (not replies or held[node] == total):
+                found.add(started)
+            else:
+                total -= held[node]
+                held[node] = 0
+        held[page.parents[node]] += held[node]
+        articles[page.parents[node]] += articles[node]
+    return frozenset(found)
+
+
 def main_text(html: str) -> str:
     """The article's text blocks in page order, joined by one space; '' if the page has no text."""
     page = Page(html)
+    if page.beside and (around := wrappers(page)):
+        page = Page(html, around)
     if not page.blocks:
         return ""
     scores = [0.0] * len(page.tags)

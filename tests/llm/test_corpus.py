@@ -186,6 +186,16 @@ def test_page_text(spark):
     assert got[0]["n_chars"] == len(want)
 
 
+def test_page_text_inside_wrappers_named_after_a_sidebar():
+    article, reply = "<p>First, long text.</p><p>Second one, with commas.</p>", "<p>Nice, very nice, really.</p>"
+    pages = [
+        f"<body><div class='content-sidebar-wrap'><article>{article}</article><div class=sidebar>More</div></div><p>End of page, and more of it, and more, and more.</p>",
+        f"<body><div class='has-sidebar'><div>{article}</div><div class=sidebar>More</div></div>",
+        f"<body><div>{article}</div><div class=comments>{reply * 9}</div>",
+    ]
+    assert [html.main_text(page) for page in pages] == ["First, long text. Second one, with commas."] * 3
+
+
 @pytest.mark.parametrize("size", [20, 1 << 18])
 def test_nearest_codes_equal_brute_force(spark, monkeypatch, size):
     monkeypatch.setattr(hamming, "BLOCK", size)
