@@ -2,7 +2,8 @@
 
 Every paragraph passes points for its length and its commas to the elements
 around it, less for paragraphs that are mostly links. The element with the most
-points holds the article; neighbours with many points belong to it as well.
+points holds the article; its neighbours belong to it as well, unless they are
+mostly links.
 """
 
 from __future__ import annotations
@@ -40,8 +41,10 @@ CLOSED_BY_SAME = frozenset("li dd dt td th tr option".split())
 PASSED = (1.0, 0.5, 0.25)
 #: Points of an element that says it is the article.
 NAMED = {"article": 3.0, "main": 1.0}
-#: A neighbour of the article belongs to it from this share of its points on.
+#: A neighbour of the article belongs to it from this share of its points on,
 NEIGHBOUR = 0.2
+#: or if a smaller share of its text than this is in links.
+LINKED = 0.3
 
 
 class Page(HTMLParser):
@@ -167,8 +170,18 @@ def main_text(html: str) -> str:
     best = max(range(len(scores)), key=scores.__getitem__)
     kept = {best}
     if page.tags[best] not in NAMED:
-        beside = (k for k, parent in enumerate(page.parents) if parent == page.parents[best])
-        kept |= {k for k in beside if scores[k] > NEIGHBOUR * scores[best] or page.tags[k] in CLOSED_BY_BLOCK}
+        length, links = [0.0] * len(scores), [0.0] * len(scores)
+        for node, text, linked in page.blocks:
+            length[node] += len(text)
+            links[node] += len(text) * linked
+        for node in range(len(scores) - 1, 0, -1):
+            length[page.parents[node]] += length[node]
+            links[page.parents[node]] += links[node]
+        top = best
+        while page.parents[top] > 0 and length[page.parents[top]] == length[top]:
+            top = page.parents[top]  # its neighbours are those of the element that it fills
+        beside = (k for k, parent in enumerate(page.parents) if parent == page.parents[top])
+        kept |= {k for k in beside if scores[k] > NEIGHBOUR * scores[best] or page.tags[k] in CLOSED_BY_BLOCK or links[k] < LINKED * length[k]}
     inside = [False] * len(page.tags)
     for node, parent in enumerate(page.parents):
         inside[node] = node in kept or parent >= 0 and inside[parent]

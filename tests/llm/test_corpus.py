@@ -196,6 +196,13 @@ def test_page_text_inside_wrappers_named_after_a_sidebar():
     assert [html.main_text(page) for page in pages] == ["First, long text. Second one, with commas."] * 3
 
 
+def test_page_text_keeps_short_sections():
+    long = " ".join(["A long section, with commas."] * 30)
+    links = "<div><a href=x>Other page</a> <a href=y>Another</a></div>"
+    sections = f"<div><div><p>Short.</p></div></div><div><div><p>{long}</p><p>{long}</p></div></div><div><p>End.</p></div>"
+    assert html.main_text(f"<body><div>{sections}{links}</div>") == f"Short. {long} {long} End."
+
+
 @pytest.mark.parametrize("size", [20, 1 << 18])
 def test_nearest_codes_equal_brute_force(spark, monkeypatch, size):
     monkeypatch.setattr(hamming, "BLOCK", size)
