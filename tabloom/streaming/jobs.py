@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabloom.functions.casts import fill_categorical_value
 from tabloom.operators.cleaning import clean
+from tabloom.operators.model import PREDICTION
 from tabloom.plans.fitted import fit_on, save_once
 from tabloom.session import is_directory, path_exists
 from tabloom.spec import CONNECTIONS, VIEWING, FeatureSpec
@@ -194,8 +195,8 @@ def score_stream(events: DataFrame, fitted: PipelineModel, spec: FeatureSpec = C
         spec.key,
         "captured_at",
         spec.label,
-        F.col(models.PREDICTION).alias("prediction"),
-        F.try_element_at(label_text, (F.col(models.PREDICTION) + 1).cast("int")).alias(
+        F.col(PREDICTION).alias("prediction"),
+        F.try_element_at(label_text, (F.col(PREDICTION) + 1).cast("int")).alias(
             "predicted_label"
         ),
     )

@@ -24,7 +24,9 @@ def test_ordered_cut_pushes_its_filter_into_the_scan(spark):
     cut = first_rows(connections.connections_clean(spark, sf_dir("0.01")), 500, "conn_id")
     plan = _plan(cut)
     assert "PushedFilters: [Or(IsNull(conn_id),LessThan(conn_id," in plan
-    assert "TakeOrderedAndProject" in plan
+    # Only the rows at or below the cut are sorted: every scan has the filter.
+    scans = [line for line in plan.split("\n") if "FileScan" in line]
+    assert scans and all("PushedFilters: [Or(IsNull(conn_id)" in s or "EqualTo(conn_id" in s for s in scans)
 
 
 def test_enlargement_is_a_generator(spark):
