@@ -17,7 +17,9 @@ from tabloom.llm import (
     near_dedup,
     passages,
     secrets,
+    sharding,
     toxicity,
+    whitening,
 )
 from tabloom.sources.tables import read_table
 
@@ -78,3 +80,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings, by the signs of their numbers, to every twentieth one."""
     codes = read_table(spark, data_dir, "embeddings").select("vec_id", hamming.sign_code(F.col("embedding")).alias("code"))
     return hamming.nearest(codes, codes.filter("vec_id % 20 = 0"), k=10)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of all documents with nearly equal bytes, for equally long training jobs."""
+    law = F.lit("bytes").alias("law")
+    grown = F.lit(None).cast("int").alias("grown_shard")  # one more shard would move documents between all
+    return sharding.sharded(read_table(spark, data_dir, "documents")).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four main components of every embedding, scaled to variance one."""
+    return whitening.whitened(read_table(spark, data_dir, "embeddings"))
