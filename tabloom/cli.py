@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tabloom.plans import checks, connections, runs, viewing
+from tabloom.plans import checks, connections, features, runs, viewing
 from tabloom.streaming import feeds
 
 JOBS = {
@@ -46,6 +46,17 @@ JOBS = {
     "connections_predictions": connections.connections_predictions,
     "connections_label_accuracy": connections.connections_label_accuracy,
     "connections_confusion": connections.connections_confusion,
+    "viewing_monthly_backtest": viewing.viewing_monthly_backtest,
+    "viewing_partition_sweep": viewing.viewing_partition_sweep,
+    "viewing_csv_structure_check": viewing.viewing_csv_structure_check,
+    "score_viewing_exports": viewing.score_viewing_exports,
+    "subscriber_plan_suggestions": viewing.subscriber_plan_suggestions,
+    "connections_tree_tuning": connections.connections_tree_tuning,
+    "connections_classifier_comparison": connections.connections_classifier_comparison,
+    "connections_distinct_training": connections.connections_distinct_training,
+    "connections_anomalies": connections.connections_anomalies,
+    "tree_feature_importance": features.tree_feature_importance,
+    "feature_drift": features.feature_drift,
     "category_bin_check": checks.category_bin_check,
     "nonfinite_feature_check": checks.nonfinite_feature_check,
     "approx_category_cardinality": checks.approx_category_cardinality,
@@ -54,6 +65,8 @@ JOBS = {
     "sweep_scaling_summary": runs.sweep_scaling_summary,
     "sweep_partition_effect": runs.sweep_partition_effect,
     "sweep_failure_report": runs.sweep_failure_report,
+    "core_scaling_efficiency": runs.core_scaling_efficiency,
+    "streaming_attack_incidents": feeds.streaming_attack_incidents,
     "streaming_viewing_clean": feeds.streaming_viewing_clean,
     "streaming_category_counts": feeds.streaming_category_counts,
     "streaming_connection_scoring": feeds.streaming_connection_scoring,

@@ -30,8 +30,10 @@ def lenient_double(c: ColumnOrName) -> Column:
     Surrounding white space is ignored; signed decimals with an optional
     exponent and an optional trailing ``d``/``f`` parse; ``NaN`` and the
     infinity words parse case-insensitively; overflow gives an infinity.
+    Hexadecimal numbers such as ``0x1p3`` are no decimals and give NULL.
     """
-    return _col(c).try_cast("double")
+    text = _col(c)
+    return F.when(~(text.contains("x") | text.contains("X")), text.try_cast("double"))
 
 
 def lenient_boolean(c: ColumnOrName) -> Column:

@@ -10,13 +10,14 @@ reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,9 +29,12 @@ FEATURES = "features"
 PREDICTION = "prediction"
 PROBABILITY = "probability"
 
-# Most distinct values a label may have.
+# Most distinct values of a label for which a classifier is fitted.
 MAX_CLASSES = 1_000
 
+# Most distinct values of a column that is only encoded; a vocabulary is held in memory.
+MAX_VOCABULARY = 1_000_000
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -96,24 +100,28 @@ def unfitted_model(spec: FeatureSpec, settings: TreeSettings | None = None) -> P
     return Pipeline(stages=[index_categories(spec), assemble(spec), decision_tree(spec, settings)])
 
 
-def check_bins(df: DataFrame, spec: FeatureSpec, max_bins: int) -> None:
-    """Fail, naming the columns, if a category can't fit the tree's bins or the label has too many classes.
+def check_values(df: DataFrame, most: Mapping[str, int]) -> None:
+    """Fail, naming the columns, if a column has more distinct values than ``most`` allows.
 
     The values are counted on the executors, so an oversized vocabulary never
-    reaches Spark's driver. A feature needs a bin more than it has values, for
-    NULL and unseen ones.
+    reaches Spark's driver.
     """
-    most = {c: max_bins - 1 for c in spec.categorical} | {spec.label: MAX_CLASSES}
     too_many = [
         f"{r['column_name']} ({r['distinct_values']} values)"
         for r in distinct_counts(df, list(most)).collect()
         if r["distinct_values"] > most[r["column_name"]]
     ]
     if too_many:
-        raise ValueError(
-            f"categorical features exceed maxBins={max_bins} (values + 1 must fit) "
-            f"or the label exceeds {MAX_CLASSES} classes: " + ", ".join(sorted(too_many))
-        )
+        raise ValueError("columns with too many distinct values: " + ", ".join(sorted(too_many)))
+
+
+def check_bins(df: DataFrame, spec: FeatureSpec, settings: TreeSettings | None = None) -> None:
+    """Fail, naming the columns, if a category can't fit the tree's bins or the label has too many classes.
+
+    A feature needs a bin more than it has values, for NULL and unseen ones.
+    """
+    bins = (settings or TreeSettings.of(spec)).max_bins
+    check_values(df, {c: bins - 1 for c in spec.categorical} | {spec.label: MAX_CLASSES})
 
 
 def fit(df: DataFrame, spec: FeatureSpec, settings: TreeSettings | None = None) -> PipelineModel:
@@ -121,18 +129,27 @@ def fit(df: DataFrame, spec: FeatureSpec, settings: TreeSettings | None = None)
 
     A category that cannot fit the tree's bins is reported by name first.
     """
-    s = settings or TreeSettings.of(spec)
-    encoder = fit_encoder(df, spec, s.max_bins)
-    return PipelineModel(stages=[*encoder.stages, decision_tree(spec, s).fit(encoder.transform(df))])
+    check_bins(df, spec, settings)
+    return fit_checked(df, spec, settings)
+
 
+def fit_checked(df: DataFrame, spec: FeatureSpec, settings: TreeSettings | None = None) -> PipelineModel:
+    """:func:`fit` without its check, for rows whose values passed :func:`check_bins` already."""
+    encoder = encoder_of(df, spec)
+    return PipelineModel(stages=[*encoder.stages, decision_tree(spec, settings).fit(encoder.transform(df))])
 
-def fit_encoder(df: DataFrame, spec: FeatureSpec, max_bins: int | None = None) -> PipelineModel:
-    """Only the indexer (fitted on ``df``) and the assembler: the encoding of a
-    spec's model without the tree."""
-    check_bins(df, spec, max_bins or spec.max_bins)
+
+def encoder_of(df: DataFrame, spec: FeatureSpec) -> PipelineModel:
+    """The indexer, fitted on ``df``, and the assembler: a spec's model without the tree."""
     return PipelineModel(stages=[index_categories(spec).fit(df), assemble(spec)])
 
 
+def fit_encoder(df: DataFrame, spec: FeatureSpec) -> PipelineModel:
+    """:func:`encoder_of`, for rows whose vocabularies may be too large to hold: that fails, naming the columns."""
+    check_values(df, dict.fromkeys([*spec.categorical, spec.label], MAX_VOCABULARY))
+    return encoder_of(df, spec)
+
+
 def encode(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Apply only the indexer and assembler stages of a fitted model."""
     indexer, assembler = model.stages[0], model.stages[1]
@@ -145,6 +162,12 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     return model.transform(df)
 
 
+def predicted_label(model: PipelineModel) -> Column:
+    """The label text of the predicted class; NULL for the extra class of NULL and unseen labels."""
+    labels = F.array(*map(F.lit, model.stages[0].labelsArray[-1])).cast("array<string>")
+    return F.try_element_at(labels, (F.col(PREDICTION) + 1).cast("int"))
+
+
 def accuracy(scored: DataFrame, label_col: str, prediction_col: str = PREDICTION) -> float:
     """Share of rows whose prediction equals the label index (NaN when empty)."""
     value = scored.agg(
@@ -269,3 +292,23 @@ def tree_nodes(spark: SparkSession, model: PipelineModel, spec: FeatureSpec) ->
         )
     rows.sort(key=lambda r: r[0])
     return spark.createDataFrame(rows, TREE_NODE_SCHEMA)
+
+
+def feature_importance(nodes: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """How much of the impurity a tree removes is removed by splits on each feature.
+
+    ``nodes`` is the result of :func:`tree_nodes`. Returns one row per feature of
+    the spec, used or not: feature, importance (adds up to 1, or 0 for a tree
+    without splits) and splits.
+    """
+    weight = F.col("rows") * F.col("impurity")
+    below = nodes.groupBy(F.col("parent_id").alias("node_id")).agg(F.sum(weight).alias("below"))
+    removed = F.greatest(weight - F.col("below"), F.lit(0.0))  # never negative but for rounding
+    splits = nodes.join(below, "node_id").groupBy("feature").agg(F.sum(removed).alias("removed"), F.count("*").alias("splits"))
+    features = nodes.sparkSession.createDataFrame([(f,) for f in spec.slot_sources], "feature string")
+    everything = Window.partitionBy()  # one row per feature
+    return features.join(splits, "feature", "left").select(
+        "feature",
+        F.coalesce(F.try_divide("removed", F.sum("removed").over(everything)), F.lit(0.0)).alias("importance"),
+        F.coalesce("splits", F.lit(0)).cast("int").alias("splits"),
+    )

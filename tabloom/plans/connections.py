@@ -9,14 +9,17 @@ in ``_SQL`` state the same result in DuckDB SQL over the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabloom.operators import encoding, model, profiling
 from tabloom.operators.cleaning import clean
+from tabloom.operators.clusters import distances
 from tabloom.operators.distribution import rebalance
 from tabloom.operators.scaling import first_rows, replicate
 from tabloom.plans import duckdb_text as sql
 from tabloom.plans.jobs import SWEEP_MULTIPLIERS, scaling_sweep, train_and_evaluate
 from tabloom.plans.fitted import fit_on
+from tabloom.plans.validation import compare_classifiers, recall_on_unseen_records, tune_tree
 from tabloom.sources.tables import read_table
 from tabloom.spec import CONNECTION_FIELDS, CONNECTIONS
 
@@ -169,3 +172,29 @@ def connections_scaling_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     first, so the first timed fit does not carry JVM warm-up."""
     base = connections_base(spark, data_dir).drop(CONNECTIONS.key)
     return scaling_sweep(base, CONNECTIONS, multipliers=SWEEP_MULTIPLIERS, warm_up=True)
+
+
+def connections_tree_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree depth and bin count that predict held-out connections best, over
+    three folds that keep copies of a capture together."""
+    fold = F.pmod(F.col(CONNECTIONS.key), F.lit(3))
+    return tune_tree(connections_clean(spark, data_dir), CONNECTIONS, depths=(3, 5, 10), bins=(64, 128), fold=fold)
+
+
+def connections_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit time and accuracy of a decision tree, a random forest and a logistic
+    regression; every fifth capture id is held out."""
+    held_out = F.pmod(F.col(CONNECTIONS.key), F.lit(5)) == 0
+    return compare_classifiers(connections_clean(spark, data_dir), CONNECTIONS, held_out)
+
+
+def connections_distinct_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall per label on records that the classifier has never seen: floods of
+    equal connections count as one record, and every fifth record is held out."""
+    held_out = lambda record: F.pmod(record, F.lit(5)) == 0
+    return recall_on_unseen_records(connections_clean(spark, data_dir), CONNECTIONS, held_out).withColumnRenamed("keys", "connections")
+
+
+def connections_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every connection lies from the group of similar connections it belongs to."""
+    return distances(connections_clean(spark, data_dir), CONNECTIONS).select(CONNECTIONS.key, CONNECTIONS.label, "cluster", "distance")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.operators import model
 from tabloom.operators.distribution import materialize, rebalance
-from tabloom.session import publish, remove_path
+from tabloom.session import path_exists, publish, remove_path
 from tabloom.spec import FeatureSpec
 
 
@@ -38,3 +39,16 @@ def save_once(spark: SparkSession, fitted: PipelineModel, path: str) -> Pipeline
         return fitted
     remove_path(spark, staged)
     return PipelineModel.load(path)
+
+
+def fitted_once(
+    spark: SparkSession, base: Callable[[], DataFrame], spec: FeatureSpec, path: str
+) -> PipelineModel:
+    """The model saved at ``path``, or a new one fitted on ``base()`` and saved there.
+
+    What is returned was read from storage. Saving before scoring starts means
+    a restarted job scores with the very same model instead of refitting.
+    """
+    if not path_exists(spark, f"{path}/metadata"):
+        save_once(spark, fit_on(base(), spec), path)
+    return PipelineModel.load(path)

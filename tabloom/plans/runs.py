@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabloom.plans.jobs import failure_report, partition_effect, scaling_metrics, sweep_summary
+from tabloom.plans.jobs import core_scaling, failure_report, partition_effect, scaling_metrics, sweep_summary
 from tabloom.sources.tables import read_table
 
 TABLE = "fit_runs"
@@ -95,3 +95,18 @@ SWEEP_FAILURE_REPORT_SQL = (
     "(SELECT max(ok.multiplier) FROM ok WHERE ok.sweep_id = s.sweep_id "
     "AND ok.multiplier < s.multiplier) AS last_ok_multiplier FROM s"
 )
+
+
+def core_scaling_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether more cores pay: throughput, speedup and efficiency of logged runs."""
+    columns = ["run_id", "dataset", "multiplier", "cores", "row_count", "fit_seconds", "status"]
+    return core_scaling(read_table(spark, data_dir, TABLE, columns))
+
+
+CORE_SCALING_EFFICIENCY_SQL = (
+    f"WITH ok AS (SELECT DISTINCT ON (run_id) * FROM {TABLE} WHERE status = 'ok' AND row_count IS NOT NULL AND fit_seconds IS NOT NULL), "
+    "g AS (SELECT dataset, multiplier, cores, count(*) AS runs, sum(row_count) / nullif(sum(fit_seconds), 0) AS rows_per_second FROM ok GROUP BY ALL), "
+    "r AS (SELECT *, first(rows_per_second) OVER w AS slowest, first(cores) OVER w AS fewest FROM g WINDOW w AS (PARTITION BY dataset, multiplier ORDER BY cores)) "
+    "SELECT dataset, multiplier, cores, runs, rows_per_second, rows_per_second / nullif(slowest, 0) AS speedup, "
+    "rows_per_second / nullif(slowest, 0) * fewest / nullif(cores, 0) AS efficiency FROM r"
+)

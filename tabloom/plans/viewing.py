@@ -9,6 +9,10 @@ over the same tables, for tests.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +20,11 @@ from tabloom.operators import encoding, model, profiling
 from tabloom.operators.cleaning import clean
 from tabloom.operators.scaling import double, first_rows, union_all
 from tabloom.plans import duckdb_text as sql
-from tabloom.plans.jobs import scaling_sweep, train_and_evaluate
-from tabloom.sources.csv import read_csv_lines
-from tabloom.plans.fitted import fit_on
+from tabloom.plans.jobs import partition_sweep, scaling_sweep, train_and_evaluate
+from tabloom.session import fresh_path
+from tabloom.sources.csv import check_csv_lines, read_csv_lines
+from tabloom.plans.fitted import fit_on, fitted_once
+from tabloom.plans.validation import backtest
 from tabloom.sources.tables import read_table
 from tabloom.spec import VIEWING
 
@@ -129,6 +135,13 @@ def plan_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def viewing_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Would the plan classifier have held each following month? Refitted on all
+    events that had arrived before a month, it scores those of the month."""
+    columns = [VIEWING.key, "ingested_at", *VIEWING.raw_columns]
+    return backtest(clean(read_table(spark, data_dir, TABLE, columns), VIEWING, carry=["ingested_at"]), VIEWING, "ingested_at")
+
+
 def viewing_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan classifier's decision tree, one row per node."""
     fitted, _ = _fit_on_clean(spark, data_dir)
@@ -191,6 +204,25 @@ VIEWING_CSV_INGEST_SQL = (
 )
 
 
+def viewing_csv_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported files with records that reading would pad or cut, or without a
+    column that training needs; all files are listed with their counts."""
+    return check_csv_lines(read_table(spark, data_dir, LINES, ["file_id", "line_no", "line"]), VIEWING.raw_columns)
+
+
+_BARE_FIELDS = "length(regexp_replace(line, '\"[^\"]*\"|[^\",]', '', 'g')) + 1"
+VIEWING_CSV_STRUCTURE_CHECK_SQL = (
+    f"WITH l AS (SELECT *, {_BARE_FIELDS} AS fields, regexp_full_match(line, '\\s*') AS blank FROM {LINES}), "
+    "h AS (SELECT file_id, fields AS width, string_split(line, ',') AS names FROM l WHERE line_no = 1) "
+    "SELECT h.file_id, any_value(width)::INT AS header_fields, "
+    "count(*) FILTER (line_no > 1 AND NOT blank) AS records, count(*) FILTER (line_no > 1 AND blank) AS blank_lines, "
+    "count(*) FILTER (line_no > 1 AND NOT blank AND fields < width) AS short_records, "
+    "count(*) FILTER (line_no > 1 AND NOT blank AND fields > width) AS long_records, "
+    f"list_filter({list(VIEWING.raw_columns)}, lambda c: NOT list_contains(any_value(names), c)) AS missing_columns "
+    "FROM l JOIN h ON l.file_id = h.file_id GROUP BY h.file_id"
+)
+
+
 def _csv_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(viewing_csv_ingest(spark, data_dir), VIEWING, with_key=False)
 
@@ -224,6 +256,52 @@ def train_and_evaluate_csv(spark: SparkSession, data_dir: str, factor: int = 32)
     return train_and_evaluate(_csv_cleaned(spark, data_dir), VIEWING, factor=factor)
 
 
+def score_viewing_exports(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The plan predicted for every exported CSV record by a saved model.
+
+    The plan classifier is fitted on the viewing table, saved, and read back for
+    scoring. Given the path of a model that an earlier call saved, that one scores.
+    """
+    path = model_path or fresh_path(spark, "models")
+    fitted = fitted_once(spark, lambda: viewing_clean(spark, data_dir), VIEWING, path)
+    records = clean(viewing_csv_ingest(spark, data_dir), VIEWING, with_key=False, carry=["file_id", "line_no"])
+    return model.predict(fitted, records).select(
+        "file_id", "line_no", VIEWING.label, model.PREDICTION, model.predicted_label(fitted).alias("predicted_plan")
+    )
+
+
+def subscriber_plan_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers who watch as if on another plan than theirs.
+
+    The plan classifier without the price, which would give the plan away, scores
+    every event; a subscriber's suggestion is the plan with the highest mean
+    probability over their events. A redelivered event counts once.
+    """
+    spec = replace(VIEWING, numeric=tuple(c for c in VIEWING.numeric if c != "monthly_spend"))
+    columns = [spec.key, "user_id", "watched_at", *spec.raw_columns]
+    events = clean(read_table(spark, data_dir, TABLE, columns), spec, carry=["user_id", "watched_at"])
+    fitted = fit_on(events, spec)
+    scored = model.predict(fitted, events.dropDuplicates([spec.key]))
+    plan = F.col(spec.label)
+    latest = F.when(plan.isNotNull(), F.struct("watched_at", spec.key))
+    users = scored.groupBy("user_id").agg(
+        F.count("*").alias("events"),
+        F.max_by(plan, latest).alias("current_plan"),
+        vector_to_array(Summarizer.mean(F.col(model.PROBABILITY))).alias("chances"),
+    )
+    best = (F.array_position("chances", F.array_max("chances")) - 1).cast("double").alias(model.PREDICTION)
+    suggested = users.select("*", best).withColumn("suggested_plan", model.predicted_label(fitted))
+    bare = lambda c: F.lower(F.btrim(c, F.lit(" \t\n\x0b\x0c\r")))
+    return suggested.select(
+        "user_id", "events", "current_plan", "suggested_plan", (bare("current_plan") != bare("suggested_plan")).alias("differs")
+    )
+
+
+def viewing_partition_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit time of the training job's table, enlarged 32 times and spread over 1, 2, 4 and 8 partitions per core."""
+    return partition_sweep(clean(raw(spark, data_dir, with_key=False), VIEWING, with_key=False), VIEWING)
+
+
 def viewing_base(spark: SparkSession, data_dir: str, n: int = SWEEP_BASE_ROWS) -> DataFrame:
     """The first ``n`` cleaned viewing rows in event-id order."""
     return first_rows(viewing_clean(spark, data_dir), n, VIEWING.key)

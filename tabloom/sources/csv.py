@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,3 +120,42 @@ def read_csv_lines(
             for i, c in enumerate(columns)
         ],
     )
+
+
+def check_csv_lines(
+    lines: DataFrame,
+    columns: Sequence[str],
+    file_col: str = "file_id",
+    line_no_col: str = "line_no",
+    line_col: str = "line",
+) -> DataFrame:
+    """Where :func:`read_csv_lines` would pad or cut records, or miss one of ``columns``.
+
+    Returns one row per file with a header: the file id, header_fields, records,
+    blank_lines, short_records and long_records (fewer and more fields than the
+    header) and missing_columns (those of ``columns``, in their order, that the
+    header lacks).
+
+    Lines are first counted per file and number of fields, so a file of any size
+    reaches the comparison with its header as a few rows.
+    """
+    line = F.col(line_col)
+    header = F.col(line_no_col) == 1
+    blank = ~header & line.rlike(r"^\s*$")
+    fields = F.regexp_count(F.regexp_replace(line, '"[^"]*"', ""), F.lit(",")) + 1
+    counts = lines.groupBy(file_col, F.when(~blank, fields).alias("fields")).agg(
+        F.max(F.when(header, line)).alias("header"), F.count_if(~header).alias("lines")
+    )
+    file = Window.partitionBy(file_col)
+    compared = counts.withColumn("width", F.max(F.when(F.col("header").isNotNull(), F.col("fields"))).over(file))
+    names = F.transform(F.split("header", OUTSIDE_QUOTES, -1), lambda n: F.regexp_replace(n, r'^"(.*)"$', "$1"))
+    lines_if = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("lines"))), F.lit(0))
+    files = compared.filter("width is not null").groupBy(file_col).agg(
+        F.max("width").alias("header_fields"),
+        lines_if(F.col("fields").isNotNull()).alias("records"),
+        lines_if(F.col("fields").isNull()).alias("blank_lines"),
+        lines_if(F.col("fields") < F.col("width")).alias("short_records"),
+        lines_if(F.col("fields") > F.col("width")).alias("long_records"),
+        F.max("header").alias("header"),
+    )
+    return files.withColumn("missing_columns", F.array_except(F.array(*map(F.lit, columns)), names)).drop("header")

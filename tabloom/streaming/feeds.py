@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.plans import connections, viewing
 from tabloom.plans import duckdb_text as sql
+from tabloom.plans.fitted import fitted_once
 from tabloom.sources.tables import table_path
 from tabloom.session import fresh_path
 from tabloom.spec import CONNECTIONS, VIEWING
 from tabloom.streaming import jobs
+from tabloom.streaming.incidents import run_incidents
 
 
 def _paths(spark: SparkSession, job: str, state: str | None) -> tuple[str, str]:
@@ -55,9 +57,16 @@ def streaming_connection_scoring(spark: SparkSession, data_dir: str, state: str
     cleaned 50,000-row base (saved, so a restart scores with the same model)."""
     source = table_path(data_dir, "net_connections")
     root = state or fresh_path(spark, "streams/connection_scoring")
-    fitted = jobs.fitted_once(
+    fitted = fitted_once(
         spark, lambda: connections.connections_base(spark, data_dir), CONNECTIONS, f"{root}/model"
     )
     return jobs.run_scoring(
         spark, source, f"{root}/sink", f"{root}/checkpoint", fitted, CONNECTIONS
     )
+
+
+def streaming_attack_incidents(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Incidents of connections recognised as attacks, by a classifier fitted once on all cleaned connections."""
+    root = state or fresh_path(spark, "streams/attack_incidents")
+    fitted = fitted_once(spark, lambda: connections.connections_clean(spark, data_dir), CONNECTIONS, f"{root}/model")
+    return run_incidents(spark, table_path(data_dir, "net_connections"), f"{root}/spans", f"{root}/checkpoint", fitted)

@@ -12,7 +12,6 @@ query for continuous operation.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabloom.functions.casts import fill_categorical_value
 from tabloom.operators.cleaning import clean
-from tabloom.operators.model import PREDICTION
-from tabloom.plans.fitted import fit_on, save_once
+from tabloom.operators.model import PREDICTION, predicted_label
 from tabloom.session import is_directory, path_exists
 from tabloom.spec import CONNECTIONS, VIEWING, FeatureSpec
 
@@ -61,7 +59,8 @@ def _append(df: DataFrame, sink: str, checkpoint: str, available_now: bool) -> S
     return writer.start()
 
 
-def _finish(query: StreamingQuery) -> None:
+def finish(query: StreamingQuery) -> None:
+    """Wait until a query that ends by itself is done; raise its error, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -97,7 +96,7 @@ def run_clean(
 ) -> DataFrame:
     """Clean everything that has arrived, then return the whole sink table."""
     query = start_clean(spark, source, sink, checkpoint, spec, available_now=True)
-    _finish(query)
+    finish(query)
     return _sink_table(spark, sink, clean_stream(stream_source(spark, source), spec).schema)
 
 
@@ -164,41 +163,24 @@ def run_category_counts(
     spark: SparkSession, source: str, sink: str, checkpoint: str, spec: FeatureSpec = VIEWING
 ) -> DataFrame:
     """Count everything that has arrived, then return the latest counts."""
-    _finish(start_category_counts(spark, source, sink, checkpoint, spec, available_now=True))
+    finish(start_category_counts(spark, source, sink, checkpoint, spec, available_now=True))
     return latest_counts(spark, sink)
 
 
 # ------------------------------------------------------------------ scoring
 
 
-def fitted_once(
-    spark: SparkSession, base: Callable[[], DataFrame], spec: FeatureSpec, path: str
-) -> PipelineModel:
-    """The model saved at ``path``, or a new one fitted on ``base()`` and saved there.
-
-    Saving before scoring starts means a restarted job scores with the very
-    same model instead of refitting.
-    """
-    if path_exists(spark, f"{path}/metadata"):
-        return PipelineModel.load(path)
-    return save_once(spark, fit_on(base(), spec), path)
-
-
 def score_stream(events: DataFrame, fitted: PipelineModel, spec: FeatureSpec = CONNECTIONS) -> DataFrame:
     """Clean and score arriving rows: key, capture time, label, predicted class
     index and its label text (NULL for the extra NULL-or-unseen class)."""
-    labels = fitted.stages[0].labelsArray[-1]
     cleaned = clean(events, spec, carry=["captured_at"])
     scored = fitted.transform(cleaned)
-    label_text = F.array(*[F.lit(v) for v in labels])
     return scored.select(
         spec.key,
         "captured_at",
         spec.label,
         F.col(PREDICTION).alias("prediction"),
-        F.try_element_at(label_text, (F.col(PREDICTION) + 1).cast("int")).alias(
-            "predicted_label"
-        ),
+        predicted_label(fitted).alias("predicted_label"),
     )
 
 
@@ -217,5 +199,5 @@ def run_scoring(
     spec: FeatureSpec = CONNECTIONS,
 ) -> DataFrame:
     """Score everything that has arrived, then return the whole sink table."""
-    _finish(start_scoring(spark, source, sink, checkpoint, fitted, spec, available_now=True))
+    finish(start_scoring(spark, source, sink, checkpoint, fitted, spec, available_now=True))
     return _sink_table(spark, sink, score_stream(stream_source(spark, source), fitted, spec).schema)

@@ -33,8 +33,8 @@ def test_lenient_double_accepts_numbers_and_special_words(spark):
 
 
 def test_lenient_double_rejects_other_text(spark):
-    got = _one_col(spark, ["abc", "", "1,5", "12O", "$13.99", "100%", "n/a", None], lenient_double)
-    assert got == [None] * 8
+    got = _one_col(spark, ["abc", "", "1,5", "12O", "$13.99", "100%", "n/a", "0x1p3", "0X1.8p1", None], lenient_double)
+    assert got == [None] * 10
 
 
 def test_lenient_boolean_forms(spark):

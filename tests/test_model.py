@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,12 +124,16 @@ def _tree_text(m):
     return m.stages[-1].toDebugString.split("\n", 1)[1]
 
 
-def test_too_many_values_fail_by_name(spark):
+def test_too_many_values_fail_by_name(spark, monkeypatch):
     spec = FeatureSpec(name="l", categorical=("c",), numeric=("x",), label="y")
     df = spark.range(2000).selectExpr("string(id) c", "double(id) x", "string(id) y")
-    for run in (model.fit, model.fit_encoder):
-        with pytest.raises(ValueError, match=r"c \(2000 values\), y \(2000 values\)"):
-            run(df, spec)
+    with pytest.raises(ValueError, match=r"c \(2000 values\), y \(2000 values\)"):
+        model.fit(df, spec)
+    # Encoding alone needs no bins, only vocabularies that fit in memory.
+    assert model.feature_rows(model.fit_encoder(df, spec), df.withColumn("k", df.x), replace(spec, key="k")).count() == 2000
+    monkeypatch.setattr(model, "MAX_VOCABULARY", 1999)
+    with pytest.raises(ValueError, match=r"c \(2000 values\), y \(2000 values\)"):
+        model.fit_encoder(df, spec)
 
 
 def test_save_once_keeps_the_first_model(spark, golden, fitted, scratch):

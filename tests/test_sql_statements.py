@@ -7,7 +7,7 @@ import pytest
 
 from helpers import assert_same
 from conftest import odd_dir, sf_dir
-from tabloom.plans import checks, connections, runs, viewing
+from tabloom.plans import checks, connections, features, runs, viewing
 from tabloom.streaming import feeds
 
 CASES = {
@@ -47,6 +47,11 @@ CASES = {
     "enlarge_viewing_doubling": (
         viewing.enlarge_viewing_doubling, viewing.ENLARGE_VIEWING_DOUBLING_SQL,
     ),
+    "viewing_csv_structure_check": (
+        viewing.viewing_csv_structure_check, viewing.VIEWING_CSV_STRUCTURE_CHECK_SQL,
+    ),
+    "feature_drift": (features.feature_drift, features.FEATURE_DRIFT_SQL),
+    "core_scaling_efficiency": (runs.core_scaling_efficiency, runs.CORE_SCALING_EFFICIENCY_SQL),
     "scaling_metrics": (runs.sweep_metrics, runs.SCALING_METRICS_SQL),
     "sweep_scaling_summary": (runs.sweep_scaling_summary, runs.SWEEP_SCALING_SUMMARY_SQL),
     "sweep_partition_effect": (runs.sweep_partition_effect, runs.SWEEP_PARTITION_EFFECT_SQL),

@@ -8,6 +8,7 @@ from tabloom.operators.cleaning import clean
 from tabloom.plans import connections
 from tabloom.sources.tables import table_path
 from tabloom.spec import CONNECTIONS, VIEWING
+from tabloom.plans.fitted import fitted_once
 from tabloom.streaming import jobs
 
 
@@ -50,8 +51,8 @@ def test_category_counts_restart(spark, scratch):
 def test_scoring_stream_uses_one_saved_model(spark, scratch):
     data = sf_dir("0.001")
     model_path = f"{scratch}/model"
-    first = jobs.fitted_once(spark, lambda: connections.connections_base(spark, data), CONNECTIONS, model_path)
-    again = jobs.fitted_once(spark, lambda: 1 / 0, CONNECTIONS, model_path)
+    first = fitted_once(spark, lambda: connections.connections_base(spark, data), CONNECTIONS, model_path)
+    again = fitted_once(spark, lambda: 1 / 0, CONNECTIONS, model_path)
     assert first.stages[-1].toDebugString == again.stages[-1].toDebugString
     source = table_path(data, "net_connections")
     out = jobs.run_scoring(spark, source, f"{scratch}/sink", f"{scratch}/ckpt", again, CONNECTIONS)
@@ -109,7 +110,7 @@ def test_streams_over_a_source_with_no_rows(spark, scratch):
 
 def test_scoring_stops_and_resumes_without_repeats(spark, scratch):
     data = sf_dir("0.001")
-    fitted = jobs.fitted_once(
+    fitted = fitted_once(
         spark, lambda: connections.connections_base(spark, data), CONNECTIONS, f"{scratch}/model"
     )
     df = spark.read.parquet(table_path(data, "net_connections"))
