@@ -9,6 +9,7 @@ mostly links.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -37,6 +38,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CLOSED_BY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
 #: Elements that may be left open until the next of their kind.
 CLOSED_BY_SAME = frozenset("li dd dt td th tr option".split())
+COMMENT_END = re.compile("--!?>")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Share of a paragraph's points that reaches its container, that one's container, and so on.
 PASSED = (1.0, 0.5, 0.25)
 #: Points of an element that says it is the article.
@@ -60,7 +63,7 @@ class Page(HTMLParser):
         self.around, self.started = around, 0
         self.never, self.plain = [False], [0]
         self.beside: dict[int, tuple[int, str]] = {}
-        self.stack = [0]
+        self.stack, self.open = [0], Counter()
         self.blocks: list[tuple[int, str, float]] = []
         self.parts: list[str] = []
         self.linked, self.in_link = 0, False
@@ -68,6 +71,30 @@ class Page(HTMLParser):
         self.close()
         self.end_block()
 
+    # What never ends runs to the end of the page. Looking for its end once keeps broken pages cheap.
+
+    def parse_starttag(self, i: int) -> int:
+        end = super().parse_starttag(i)
+        return end if end > i else self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
+    def parse_endtag(self, i: int) -> int:
+        end = super().parse_endtag(i)
+        return end if end > i else len(self.rawdata)
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        end = COMMENT_END.search(self.rawdata, i + 2)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_pi(self, i: int) -> int:
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
+    parse_html_declaration = parse_pi  # declarations and marked sections
+
+    def leave(self, k: int) -> None:
+        """Close the open elements from place ``k`` on."""
+        self.open.subtract(self.tags[node] for node in self.stack[k:])
+        del self.stack[k:]
+
     def end_block(self) -> None:
         """Finish the text block at hand: white space becomes one space, empty blocks go."""
         text = " ".join("".join(self.parts).split())
@@ -82,7 +109,7 @@ class Page(HTMLParser):
             self.end_block()
             top = self.tags[self.stack[-1]]
             if top in CLOSED_BY_BLOCK or top == tag and tag in CLOSED_BY_SAME:
-                self.stack.pop()
+                self.leave(len(self.stack) - 1)
         if tag == "br":
             self.parts.append(" ")
         if tag == "a":
@@ -90,8 +117,7 @@ class Page(HTMLParser):
         values = dict(attrs)
         about = " ".join(str(values.get(k) or "") for k in ("class", "id", "role")).lower()
         hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in (values.get("style") or "").replace(" ", "")
-        around = {self.tags[k] for k in self.stack}
-        never = tag in OUTSIDE or hidden or tag == "header" and not around & {"article", "main"}
+        never = tag in OUTSIDE or hidden or tag == "header" and not (self.open["article"] or self.open["main"])
         named = self.started not in self.around and tag not in ("html", "body", "article", "main") and bool(BESIDE.search(about))
         outside = never or named
         if tag in VOID or not (block or outside):
@@ -102,6 +128,7 @@ class Page(HTMLParser):
         self.never.append(self.never[self.stack[-1]] or never)
         self.plain.append(0)
         self.stack.append(len(self.tags) - 1)
+        self.open[tag] += 1
         if named and not self.never[-1]:
             self.beside[self.stack[-1]] = self.started, about
 
@@ -110,9 +137,11 @@ class Page(HTMLParser):
             self.in_link = False
         if tag in BLOCKS:
             self.end_block()
+        if not self.open[tag]:
+            return
         for k in range(len(self.stack) - 1, 0, -1):
             if self.tags[self.stack[k]] == tag:
-                del self.stack[k:]
+                self.leave(k)
                 return
             if tag not in BLOCKS and self.tags[self.stack[k]] in BLOCKS:
                 return  # an inline end tag closes nothing around its block
@@ -148,6 +177,13 @@ def wrappers(page: Page) -> frozenset[int]:
     return frozenset(found)
 
 
+def lineage(page: Page, node: int) -> Iterator[int]:
+    """An element and all around it, from the inside out."""
+    while node >= 0:
+        yield node
+        node = page.parents[node]
+
+
 def main_text(html: str) -> str:
     """The article's text blocks in page order, joined by one space; '' if the page has no text."""
     page = Page(html)
@@ -168,8 +204,9 @@ def main_text(html: str) -> str:
     for node, tag in enumerate(page.tags):
         scores[node] *= NAMED.get(tag, 0.0) + 1
     best = max(range(len(scores)), key=scores.__getitem__)
-    kept = {best}
-    if page.tags[best] not in NAMED:
+    named = {tag: next((k for k in lineage(page, best) if page.tags[k] == tag), None) for tag in NAMED}
+    kept = {named["article"] or named["main"] or best}
+    if not any(named.values()):
         length, links = [0.0] * len(scores), [0.0] * len(scores)
         for node, text, linked in page.blocks:
             length[node] += len(text)
@@ -180,8 +217,13 @@ def main_text(html: str) -> str:
         top = best
         while page.parents[top] > 0 and length[page.parents[top]] == length[top]:
             top = page.parents[top]  # its neighbours are those of the element that it fills
-        beside = (k for k, parent in enumerate(page.parents) if parent == page.parents[top])
-        kept |= {k for k in beside if scores[k] > NEIGHBOUR * scores[best] or page.tags[k] in CLOSED_BY_BLOCK or links[k] < LINKED * length[k]}
+        around = set(lineage(page, page.parents[top]))
+        for k, parent in enumerate(page.parents):
+            if parent == page.parents[top]:
+                if scores[k] > NEIGHBOUR * scores[best] or page.tags[k] in CLOSED_BY_BLOCK or links[k] < LINKED * length[k]:
+                    kept.add(k)
+            elif parent in around and page.tags[k] in HEADINGS and page.tags[parent] not in ("#root", "html", "body"):
+                kept.add(k)  # a title over several columns
     inside = [False] * len(page.tags)
     for node, parent in enumerate(page.parents):
         inside[node] = node in kept or parent >= 0 and inside[parent]

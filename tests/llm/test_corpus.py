@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 
 import pyarrow as pa
 import pytest
@@ -218,3 +219,35 @@ def test_nearest_codes_equal_brute_force(spark, monkeypatch, size):
     assert hamming.nearest(items.limit(0), items).count() == hamming.nearest(items, items.limit(0)).count() == 0
     few = hamming.nearest(items.filter("vec_id < 3"), items.filter("vec_id = 7"), k=5).collect()
     assert sorted(r["vec_id"] for r in few) == [0, 1, 2]
+
+
+COLUMN = "<p>Text of a column, long enough, with commas.</p>" * 3
+
+
+@pytest.mark.parametrize(
+    "page, want",
+    [
+        ("<p>a</p> <![ <p>b</p>", "a b"),
+        ("<![if x]><p>a</p><![endif]><![CDATA[ x ]]><p>b</p>", "a b"),
+        ("<!--><p>a</p><!-- x --!><p>b</p><!-- never closed <p>c</p>", "a b"),
+        ("<p>a</p><p>b</p><b class='never closed", "a b"),
+        ("<p>a</p><p>b</p></i", "a b"),
+        ("<div>" * 100_000 + "a b", "a b"),
+        ("<p>a b</p>" + "<!-- " * 100_000, "a b"),
+        ("<p>a b</p>" + "<b" * 100_000, "a b"),
+        ("<p>a b</p>" + "</b" * 100_000 + "<!" * 100_000, "a b"),
+    ],
+)
+def test_broken_pages_have_a_text(spark, page, want):
+    # Pages are broken on purpose. Time must grow with their size, not its square.
+    rows = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    start = time.perf_counter()
+    assert html.extract(rows).first()["text"] == want
+    assert time.perf_counter() - start < 10
+
+
+def test_headlines_over_columns_are_kept():
+    columns = f"<div class=row><div class=col>{COLUMN}</div><div class=col>{COLUMN}</div></div>"
+    text = " ".join(["Text of a column, long enough, with commas."] * 6)
+    assert html.main_text(f"<article><header><h1>Title</h1><p>Lead</p></header><div class=body>{columns}</div></article>") == f"Title Lead {text}"
+    assert html.main_text(f"<body><h1>Site</h1><div><h1>Title</h1><section>{columns}</section></div>") == f"Title {text}"
