@@ -3,7 +3,9 @@
 Documents are compared by seeds: runs of a few words, chosen so that every
 longer run that two texts share has a seed in common. Each seed links its
 documents to the first one that has it, so a passage in a million documents
-gives a million links and not their square. The seeds that two documents share
+gives a million links and not their square. That document may only quote a few
+words, so documents are also linked to the first one that goes on in the same
+way for as long as a part must be. The seeds that two documents share
 are chained in order, with a cost for gaps, and the words of each chain are
 aligned to see how much of the passage is really the same.
 """
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.llm.storage import stored
-from tabloom.llm.words import filled, grams, hashes, spaced_words, text_batches
+from tabloom.llm.words import MIX, filled, grams, hashes, mix, spaced_words, text_batches
 
 #: Words in a seed.
 SEED = 6
@@ -34,11 +36,16 @@ PART = 20
 SAME = 0.8
 #: Parts at most so many words apart are one passage.
 APART = 10
+#: Seeds that make up more than one in so many of all are joined without a shuffle; there are fewer than that.
+OFTEN = 2_000
 BATCH = 6 << 20
 
 
 def seeds(docs: DataFrame) -> DataFrame:
-    """The ``seed`` hashes of every document and the word ``at`` which each begins."""
+    """The ``seed`` hashes of every document and the word ``at`` which each begins.
+
+    ``run`` is a hash of the first :data:`PART` words from there; null where the text ends before.
+    """
 
     def run(arrow: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(arrow, BATCH):
@@ -54,23 +61,49 @@ def seeds(docs: DataFrame) -> DataFrame:
             counts = np.fromiter(map(len, chosen), np.int64, len(chosen))
             at = np.concatenate([*chosen, np.zeros(0, np.int64)])
             ids = batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(counts)), counts)))
-            found = codes[at + np.repeat(starts[:-1], counts)].view(np.int64)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(found), pa.array(at.astype(np.int32))], ["doc_id", "seed", "at"])
+            place, ends = at + np.repeat(starts[:-1], counts), np.repeat(starts[1:], counts)
+            runs = np.zeros(len(at), np.uint64)
+            for k in [*range(0, PART - SEED, SEED), PART - SEED]:  # seeds that cover the run
+                runs = mix(runs * MIX + codes[np.minimum(place + k, ends - 1)])
+            runs = pa.array(runs.astype(np.uint32).view(np.int32), mask=place + PART - SEED >= ends)
+            columns = [ids, pa.array(codes[place].view(np.int64)), runs, pa.array(at.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "seed", "run", "at"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, seed long, at int")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, seed long, run int, at int")
+
+
+def ends(found: DataFrame, *keys: str) -> DataFrame:
+    """First and last place of everything that several documents have, and how often it stands there."""
+    place = F.struct("doc_id", "at")
+    return found.groupBy(*keys).agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n")).filter("first.doc_id < last.doc_id")
+
+
+def placed(found: DataFrame, shared: DataFrame, *keys: str) -> DataFrame:
+    """Seeds with the ``first`` and ``last`` place of what they share.
+
+    What stands in very many places would all be joined in one task. There can be
+    only a few such keys, so these are sent to all tasks instead.
+    """
+    most = max(1, found.count() // OFTEN)
+    often = F.broadcast(shared.filter(F.col("n") > most).withColumn("often", F.lit(True)))
+    seldom = found.join(often.select(*keys, "often"), [*keys], "left").filter("often is null").drop("often")
+    return found.join(often.drop("often"), [*keys]).unionByName(seldom.join(shared.filter(F.col("n") <= most), [*keys]))
 
 
 def shared_seeds(found: DataFrame) -> DataFrame:
-    """Seeds in common with the first document that has them: ``a``, ``b`` and the places in both, in order.
+    """Seeds in common with the first document that has them or their run: ``a``, ``b`` and the places in both, in order.
 
     Where the first document has a seed again, the later places are linked to
     the last document that has it, so every copy in every document has a link.
     """
-    place = F.struct("doc_id", "at")
-    ends = found.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first.doc_id < last.doc_id")
+    by_seed = stored(placed(found, stored(ends(found, "seed"), "seed-ends"), "seed"), "seed-places")
+    runs = by_seed.filter("run is not null")
+    first = runs.groupBy("seed", "run").agg(F.min("first").alias("known"))
+    others = stored(ends(runs, "seed", "run").join(first, ["seed", "run"]).filter("first.doc_id <> known.doc_id").drop("known"), "run-ends")
+    by_run = placed(runs.drop("first", "last", "n"), others, "seed", "run")
     again = F.col("doc_id") == F.col("first.doc_id")
-    both = found.join(ends, "seed").filter(~again | (F.col("at") > F.col("first.at")))
+    both = by_seed.unionByName(by_run).filter(~again | (F.col("at") > F.col("first.at")))
     both = both.select(
         F.when(again, F.col("last.doc_id")).otherwise(F.col("doc_id")).alias("a"),
         F.col("first.doc_id").alias("b"),
@@ -233,6 +266,8 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     Returns ``doc_id``, ``start`` and ``end`` (words from the beginning of the
     text, end exclusive) and ``n_words``. A passage may combine parts that
     repeat in different documents. All its copies are listed, the first one too.
+    Where earlier documents have only parts of a passage, up to :data:`WINDOW` words
+    at each of its ends may be missing.
     Words are runs between white space with A-Z in lower case. Null and empty
     texts, and rows without a doc_id, have no passages; passages that repeat
     only inside one document don't count. Extra columns are ignored.
