@@ -11,6 +11,7 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,10 +30,47 @@ WEAK = {
 }
 ROLE = {"assign": "secret", "key": "secret", "access": "identifier", "account": "identifier"}
 COMPLETED_BY = {"account": ["secret"], "key": ["identifier"], "endpoint": ["identifier", "secret"]}
+#: Text without these holds none of that kind.
+SIGN = {"access": "AKIA", "endpoint": "://"}
+#: Matches that are placed together.
+CHUNK = 256
 #: Parts belong together if they start at most so many characters apart.
 SCOPE = 200
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed a single time, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def shifted(spans: Column, by: Column) -> Column:
+    return F.transform(spans, lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end")))
+
+
+def placed(parts: Column) -> Column:
+    """Start and end of every match that fits, from the lengths of the matches and the gaps before them.
+
+    Each step of a running sum copies what was gathered so far. Matches are
+    therefore placed within chunks, and the chunks are then shifted.
+    """
+
+    def add(done: Column, part: Column) -> Column:
+        start = done["at"] + part["gap"]
+        end = start + F.coalesce(part["size"], F.lit(0))
+        span = F.array(F.struct(start.alias("start"), end.alias("end")))
+        return F.struct(end.alias("at"), F.when(part["fits"], F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+
+    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+    count = F.ceil(F.size(parts) / CHUNK).cast("int")
+    chunks = F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.aggregate(F.slice(parts, i * CHUNK + 1, CHUNK), first, add))
+
+    def put_together(chunks: Column) -> Column:
+        begins = F.aggregate(chunks, F.array(F.lit(0)), lambda at, chunk: F.concat(at, F.array(F.element_at(at, -1) + chunk["at"])))
+        return F.flatten(F.zip_with(chunks, F.slice(begins, 1, F.size(chunks)), lambda chunk, at: shifted(chunk["spans"], at)))
+
+    return once(chunks, put_together)
+
+
 def found(text: Column, kind: str, pattern: str) -> Column:
     """Start and end of every match, in characters; matches that are too short are left out."""
     shortest = {
@@ -48,14 +86,8 @@ def found(text: Column, kind: str, pattern: str) -> Column:
         lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("size"), shortest(match).alias("fits")),
     )
     none = F.array().cast("array<struct<start:int,end:int>>")
-
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + part["gap"]
-        end = start + F.coalesce(part["size"], F.lit(0))
-        span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(part["fits"], F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
-
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+    spans = once(parts, placed)
+    return F.when(text.contains(SIGN[kind]), spans).otherwise(none) if kind in SIGN else spans
 
 
 def listed(spans: Column) -> Column:
@@ -100,7 +132,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     columns = [found(text, kind, pattern).alias(kind) for kind, pattern in (BASE | WEAK).items()]
-    scanned = stored(docs.select("doc_id", F.xxhash64("doc_id", text).alias("row"), *columns), "spans")
+    scanned = stored(docs.select("doc_id", F.struct("doc_id", F.xxhash64(text)).alias("row"), *columns), "spans")
     weak = linked(scanned.filter(reduce(Column.__or__, [F.size(k) > 0 for k in WEAK])))
     both = scanned.join(weak, "row", "left")
     none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
