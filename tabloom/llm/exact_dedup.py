@@ -3,7 +3,7 @@
 Texts are combined in three steps, each of which compares full contents:
 within each task, then by digest and salt, then the salts' winners by digest.
 A text that a third of all rows share therefore reaches each later step as one
-row per task or salt.
+row per task or salt, and its rows find their group without a shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.llm.skew import join_counted
 from tabloom.llm.storage import stored
 
 SALTS = 16
@@ -49,9 +50,9 @@ def duplicate_groups(docs: DataFrame, digest=sha256_digest, salts: int = SALTS)
     )
     groups = stored(groups, "exact-groups")
     shared = groups.filter("contents > 1").select("digest")
-    ids = rows.select("doc_id", "digest")
+    ids = stored(rows.select("doc_id", "digest"), "exact-digests")
     sole = groups.filter("contents = 1").drop("contents")
-    placed = ids.join(sole, "digest")
+    placed = join_counted(ids, sole, ["digest"], "group_size")
     if not shared.isEmpty():
         apart = rows.join(shared, "digest").join(texts.join(shared, "digest"), ["digest", "content"])
         placed = placed.unionByName(apart.drop("content"))

@@ -18,9 +18,10 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabloom.llm.skew import join_counted
 from tabloom.llm.storage import stored
 from tabloom.llm.words import MIX, filled, grams, hashes, mix, spaced_words, text_batches
 
@@ -36,8 +37,6 @@ PART = 20
 SAME = 0.8
 #: Parts at most so many words apart are one passage.
 APART = 10
-#: Seeds that make up more than one in so many of all are joined without a shuffle; there are fewer than that.
-OFTEN = 2_000
 BATCH = 6 << 20
 
 
@@ -79,29 +78,17 @@ def ends(found: DataFrame, *keys: str) -> DataFrame:
     return found.groupBy(*keys).agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n")).filter("first.doc_id < last.doc_id")
 
 
-def placed(found: DataFrame, shared: DataFrame, *keys: str) -> DataFrame:
-    """Seeds with the ``first`` and ``last`` place of what they share.
-
-    What stands in very many places would all be joined in one task. There can be
-    only a few such keys, so these are sent to all tasks instead.
-    """
-    most = max(1, found.count() // OFTEN)
-    often = F.broadcast(shared.filter(F.col("n") > most).withColumn("often", F.lit(True)))
-    seldom = found.join(often.select(*keys, "often"), [*keys], "left").filter("often is null").drop("often")
-    return found.join(often.drop("often"), [*keys]).unionByName(seldom.join(shared.filter(F.col("n") <= most), [*keys]))
-
-
 def shared_seeds(found: DataFrame) -> DataFrame:
     """Seeds in common with the first document that has them or their run: ``a``, ``b`` and the places in both, in order.
 
     Where the first document has a seed again, the later places are linked to
     the last document that has it, so every copy in every document has a link.
     """
-    by_seed = stored(placed(found, stored(ends(found, "seed"), "seed-ends"), "seed"), "seed-places")
+    by_seed = stored(join_counted(found, stored(ends(found, "seed"), "seed-ends"), ["seed"], "n"), "seed-places")
     runs = by_seed.filter("run is not null")
     first = runs.groupBy("seed", "run").agg(F.min("first").alias("known"))
     others = stored(ends(runs, "seed", "run").join(first, ["seed", "run"]).filter("first.doc_id <> known.doc_id").drop("known"), "run-ends")
-    by_run = placed(runs.drop("first", "last", "n"), others, "seed", "run")
+    by_run = join_counted(runs.drop("first", "last", "n"), others, ["seed", "run"], "n")
     again = F.col("doc_id") == F.col("first.doc_id")
     both = by_seed.unionByName(by_run).filter(~again | (F.col("at") > F.col("first.at")))
     both = both.select(
@@ -246,18 +233,13 @@ def shared_parts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return joined.mapInArrow(run, f"doc_id {kind}, start int, end int")
 
 
-def joined_parts(parts: Column) -> Column:
-    """Sorted parts as passages: those that overlap or nearly touch become one."""
-
-    def add(done: Column, part: Column) -> Column:
-        last = F.element_at(done, -1)
-        grown = F.struct(last["start"].alias("start"), F.greatest(last["end"], part["end"]).alias("end"))
-        before = F.slice(done, 1, F.size(done) - 1)
-        return F.when((F.size(done) > 0) & (part["start"] <= F.try_element_at(done, F.lit(-1))["end"] + APART), F.concat(before, F.array(grown))).otherwise(
-            F.concat(done, F.array(part))
-        )
-
-    return F.aggregate(parts, F.array().cast("array<struct<start:int,end:int>>"), add)
+def joined_parts(parts: DataFrame) -> DataFrame:
+    """Parts as passages: those of a document that overlap or nearly touch become one."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = parts.withColumn("begins", F.coalesce((F.col("start") > reached + APART).cast("int"), F.lit(1)))
+    numbered = begins.withColumn("passage", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("doc_id", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("passage")
 
 
 def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
@@ -274,6 +256,5 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
     pairs = stored(shared_seeds(stored(seeds(docs), "seeds")), "shared-seeds")
-    parts = shared_parts(pairs, docs).distinct().groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("parts"))
-    passages = parts.select("doc_id", F.explode(joined_parts(F.col("parts"))).alias("part")).select("doc_id", "part.*")
+    passages = joined_parts(shared_parts(pairs, docs).distinct())
     return passages.withColumn("n_words", F.col("end") - F.col("start")).filter(F.col("n_words") >= least)

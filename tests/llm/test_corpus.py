@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tabloom.llm import bpe, exact_dedup, hamming, html, language_model, mixing, near_dedup, passages, secrets, toxicity
+from tabloom.llm import bpe, exact_dedup, hamming, html, language_model, mixing, near_dedup, passages, secrets, skew, toxicity
 from tabloom.llm.queries import word_vocabulary
 
 SCHEMA = "doc_id long, text string, source string, sketch int, component_id string"
@@ -251,3 +251,19 @@ def test_headlines_over_columns_are_kept():
     text = " ".join(["Text of a column, long enough, with commas."] * 6)
     assert html.main_text(f"<article><header><h1>Title</h1><p>Lead</p></header><div class=body>{columns}</div></article>") == f"Title Lead {text}"
     assert html.main_text(f"<body><h1>Site</h1><div><h1>Title</h1><section>{columns}</section></div>") == f"Title {text}"
+
+
+@pytest.mark.parametrize("often", [2, 10**9])
+def test_exact_duplicates_equal_brute_force(spark, monkeypatch, often):
+    monkeypatch.setattr(skew, "OFTEN", often)
+    pick = random.Random(9)
+    texts = [pick.choice(["copy"] * 9 + ["Copy", "É", "é", "", None, " copy", "b", "B"]) for _ in range(300)]
+    lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
+    groups: dict = {}
+    for k, t in enumerate(texts):
+        groups.setdefault(lower(t), []).append(k)
+    got = by_id(exact_dedup.duplicate_groups(table(spark, texts)))
+    for k, t in enumerate(texts):
+        group = groups[lower(t)]
+        assert (got[k]["keep_id"], got[k]["group_size"], got[k]["kept"]) == (group[-1], len(group), k == group[-1])
+    assert exact_dedup.duplicate_groups(table(spark, [])).count() == 0

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from tabloom.llm import passages
+from tabloom.llm import passages, skew
 
 
 def words(pick: random.Random, n: int) -> list[str]:
@@ -50,9 +50,9 @@ def test_short_quotes_in_earlier_texts_hide_no_passage(spark):
     assert found(spark, texts) == {42: set(range(40, 100)), 43: set(range(60))}
 
 
-@pytest.mark.parametrize("seed, often", [(1, passages.OFTEN), (2, 20), (3, 10**9)])
+@pytest.mark.parametrize("seed, often", [(1, skew.OFTEN), (2, 20), (3, 10**9)])
 def test_all_exact_passages_are_found(spark, monkeypatch, seed, often):
-    monkeypatch.setattr(passages, "OFTEN", often)
+    monkeypatch.setattr(skew, "OFTEN", often)
     pick = random.Random(seed)
     sources = [words(pick, 150) for _ in range(6)]
     texts = []
