@@ -68,5 +68,5 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     """
     chosen = F.struct("doc_id", "digest").alias("_row")
     kept = duplicate_groups(docs).filter("kept").select(chosen).distinct()
-    rows = docs.withColumn("_row", F.struct("doc_id", sha256_digest(folded(F.col("text"))).alias("digest")))
-    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    rows = docs.select(F.struct(*docs.columns).alias("_all"), F.struct("doc_id", sha256_digest(folded(F.col("text"))).alias("digest")).alias("_row"))
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select("_all.*")

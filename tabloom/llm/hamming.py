@@ -34,8 +34,12 @@ HELD = 1 << 21
 
 
 def sign_code(embedding: Column) -> Column:
-    """A 64-bit code with the sign of each number, the first in the highest used bit. Null for null."""
-    return F.aggregate(embedding, F.lit(0).cast("long"), lambda code, x: F.shiftleft(code, 1).bitwiseOR((x > 0).cast("long")))
+    """A 64-bit code with the sign of each number, the first in the highest used bit. Null for null.
+
+    An embedding of more than 64 numbers doesn't fit and is an error.
+    """
+    code = F.aggregate(embedding, F.lit(0).cast("long"), lambda code, x: F.shiftleft(code, 1).bitwiseOR((x > 0).cast("long")))
+    return F.when(F.size(embedding) > BITS, F.raise_error(F.lit(f"an embedding has more than {BITS} numbers")).cast("long")).otherwise(code)
 
 
 def segment(codes: np.ndarray, k: int) -> np.ndarray:

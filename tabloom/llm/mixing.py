@@ -68,9 +68,11 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
         at = unit_hash(F.col("_key"), F.lit(seed), part)
         return total + F.size(F.filter(F.col("_upto"), lambda p: p <= at))
 
-    joined = docs.join(usable, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_key", key)
+    # Whole rows travel as one column, so their names can't clash with those used here.
+    rows = docs.select(F.struct(*columns).alias("_row"), F.col("source").alias("_of"), key.alias("_key"))
+    joined = rows.join(usable, F.col("_of").eqNullSafe(F.col("_source")))
     count = F.aggregate(F.sequence(F.lit(1), F.col("_parts")), F.lit(0), draw)
     copies = joined.withColumn("_n", count).filter("_n > 0")
-    copies = copies.select(*columns, "_key", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("copy"))
+    copies = copies.select("_row", "_key", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("copy"))
     order = F.xxhash64("_key", F.lit(seed + 1), "copy")
-    return copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order", "_key")
+    return copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").select("_row.*", "copy")

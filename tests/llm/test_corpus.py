@@ -267,3 +267,21 @@ def test_exact_duplicates_equal_brute_force(spark, monkeypatch, often):
         group = groups[lower(t)]
         assert (got[k]["keep_id"], got[k]["group_size"], got[k]["kept"]) == (group[-1], len(group), k == group[-1])
     assert exact_dedup.duplicate_groups(table(spark, [])).count() == 0
+
+
+def test_names_of_extra_columns_never_clash(spark):
+    names = ["doc_id", "text", "source", "_key", "_row", "_n", "_order", "_parts", "_source", "digest", "n"]
+    docs = spark.createDataFrame([(k, f"text {k}", "s", *range(8)) for k in range(20)], names)
+    rates = spark.createDataFrame([("s", 5.0)], "source string, rate double")
+    mixed = mixing.mix(docs, rates)
+    assert mixed.columns == [*names, "copy"] and {tuple(r)[3:-1] for r in mixed.collect()} == {tuple(range(8))}
+    kept = exact_dedup.without_duplicates(docs.unionByName(docs))
+    assert kept.columns == names and sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.collect()))
+
+
+def test_sign_codes(spark):
+    rows = [(1, [0.5, -1.0, 0.0, 2.0]), (2, None), (3, []), (4, [1.0] * 64)]
+    items = spark.createDataFrame(rows, "vec_id long, v array<double>")
+    assert [r[0] for r in items.orderBy("vec_id").select(hamming.sign_code(F.col("v"))).collect()] == [0b1001, None, 0, -1]
+    with pytest.raises(Exception, match="more than 64"):
+        spark.createDataFrame([(1, [1.0] * 65)], "vec_id long, v array<double>").select(hamming.sign_code(F.col("v"))).collect()
