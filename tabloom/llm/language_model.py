@@ -103,7 +103,8 @@ def language_scores(docs: DataFrame, order: int = 3) -> DataFrame:
     mean natural logarithm of its words' stupid-backoff scores for n-grams of up
     to ``order`` words. Higher means more usual text. Words are runs between
     white space with A-Z in lower case. A text without words, null included, has
-    a null score. Extra columns are ignored.
+    a null score. Every row is a document of its own, so copies and repeated rows
+    make each other's wording usual. Extra columns are ignored.
     """
     blocks = stored(packed(docs), "blocks")
     words = blocks.agg(F.sum(F.size("place"))).first()[0] or 0

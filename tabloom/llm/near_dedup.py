@@ -30,7 +30,9 @@ from tabloom.llm.words import filled, grams, hashes, mix, spaced_words, text_bat
 
 #: Elements in a sketch. An estimate from so many has a standard error of at most 0.045.
 SKETCH = 128
-#: Trees; a pair of similarity 0.8 shares the first element of at least one with probability 1 - 0.2^16.
+#: Trees. A pair of similarity 0.8 shares the first element of at least one with probability 1 - 0.2^16.
+#: In nodes that branch, it stays together in fewer trees: it meets with probability 0.9999 after one
+#: branching and 0.99 after four.
 TREES = 16
 #: Nodes with at most so many documents, and shingles in them, are compared without further branching.
 SMALL = 1 << 12
@@ -281,6 +283,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with all its columns, and of every group of near-duplicates only the smallest doc_id."""
+    """``docs`` with all its columns, and of every group of near-duplicates only the smallest doc_id.
+
+    Documents without words or without a doc_id stay. Rows that repeat a doc_id
+    count as one document and stay or go together.
+    """
     gone = near_duplicates(docs, words, percent).filter("not kept").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)

@@ -128,7 +128,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     ``n_access`` and ``n_hex``, ``base_sha256`` (of the list of those spans) and
     ``spans`` (the list with the linked weak parts added). A span is
     ``kind:start:end`` in characters, end exclusive. Null texts count as empty;
-    extra columns are ignored.
+    repeated rows give equal results, and extra columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     columns = [found(text, kind, pattern).alias(kind) for kind, pattern in (BASE | WEAK).items()]

@@ -124,7 +124,9 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every document's toxicity, learned from the labels that are not held out.
 
-    Returns ``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from a score of 0.5 on).
+    Returns ``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from a score
+    of 0.5 on), one row per input row, repeated rows included. Null texts score
+    as empty ones, and rows without a doc_id are not held out.
     """
     model = fit(docs, labels.filter(~held_out()))
     scored = score(docs.select("doc_id", "text"), model)
@@ -132,7 +134,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, without the documents that are predicted to be toxic."""
+    """``docs`` with all its columns, without the documents that are predicted to be toxic.
+
+    Every row is judged by its text alone: repeated rows stay or go together,
+    and null texts are judged as empty ones. A text with a score of exactly 0.5
+    stays: nothing was learned about it, as is so for all texts without labels.
+    """
     model = fit(docs, labels.filter(~held_out()))
     scored = score(docs.withColumn("_kept", F.struct(*docs.columns)).select("_kept", "text"), model)
-    return scored.filter("score < 0.5").select("_kept.*")
+    return scored.filter("score <= 0.5").select("_kept.*")

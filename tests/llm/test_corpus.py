@@ -55,10 +55,10 @@ def shingles(text, n):
     return {tuple(w[i : i + n]) for i in range(max(1, len(w) - n + 1))} if w else set()
 
 
-@pytest.mark.parametrize("small", [near_dedup.SMALL, 4])
-def test_near_duplicates_equal_brute_force(spark, monkeypatch, small):
+@pytest.mark.parametrize("small, depth", [(near_dedup.SMALL, 0), (4, 0), (4, 3)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, small, depth):
     monkeypatch.setattr(near_dedup, "SMALL", small)
-    monkeypatch.setattr(near_dedup, "DEPTH", 0)  # nodes over the limit are compared in blocks at once
+    monkeypatch.setattr(near_dedup, "DEPTH", depth)  # nodes that are still over the limit then are compared in blocks
     texts = list(ODD) + ["a b c", "one"]
     for base in range(6):  # copies with more and more changed words
         text = words(base, 120)
