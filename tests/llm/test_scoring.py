@@ -7,10 +7,12 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from tabloom.llm import bpe, exact_dedup, hamming, html, language_model, mixing, near_dedup, passages, repetitions, secrets, sharding, toxicity, whitening
 from tabloom.llm.queries import word_vocabulary
+from tabloom.llm.storage import stored
 
 
 def spoken(text):
@@ -51,6 +53,18 @@ def test_language_scores_equal_a_plain_computation(spark, monkeypatch, order, bl
         assert got[k]["score"] == (want if want is None else pytest.approx(want)), texts[k]
 
 
+def test_blocks_of_documents_are_read_one_at_a_time(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(language_model, "BLOCK", 400)
+    monkeypatch.setattr(language_model, "stored", lambda *a: tables.append(stored(*a)) or tables[-1])
+    docs = spark.createDataFrame([(k, f"some words {k} " * 9) for k in range(30)], "doc_id long, text string").coalesce(1)
+    scores = language_model.language_scores(docs)
+    (file,) = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in tables[0].inputFiles()]
+    assert file.num_row_groups == file.num_rows > 5
+    assert "collect_list" not in scores._jdf.queryExecution().toString()
+    assert scores.count() == 30
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
