@@ -80,6 +80,14 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, small, depth):
     assert near_dedup.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_only_wanted_texts_are_moved(spark, capsys):
+    docs = table(spark, ["a", "b", "c", None]).union(table(spark, ["again"], first=2))
+    got = near_dedup.texts_of(spark.createDataFrame([(2,), (2,), (3,), (9,), (None,)], "a long"), docs)
+    assert sorted(map(tuple, got.collect()), key=str) == [(2, "again"), (2, "c"), (3, None)]
+    got.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out  # the ids are known to be few, so no text is shuffled
+
+
 def test_exact_duplicates(spark):
     texts = ["Ab", "aB", "À", "à", None, "", "ab "]
     same_digest = lambda text: F.unhex(F.lit("00"))
