@@ -18,12 +18,13 @@ from pyspark.sql import types as T
 from tabloom.operators.distribution import settle
 
 
-def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows per (column_name, value) over the named columns; NULL is a value."""
-    stacked = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
-        ids=[], values=list(cols), variableColumnName="column_name", valueColumnName="value"
+def value_counts(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Rows per (column_name, value) over the named columns, also per value of the
+    columns ``by`` if given; NULL is a value."""
+    stacked = df.select(*by, *[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
+        ids=list(by), values=list(cols), variableColumnName="column_name", valueColumnName="value"
     )
-    return stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    return stacked.groupBy(*by, "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def rank_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "idx") -> DataFrame:

@@ -133,9 +133,14 @@ def fit(df: DataFrame, spec: FeatureSpec, settings: TreeSettings | None = None)
     return fit_checked(df, spec, settings)
 
 
-def fit_checked(df: DataFrame, spec: FeatureSpec, settings: TreeSettings | None = None) -> PipelineModel:
-    """:func:`fit` without its check, for rows whose values passed :func:`check_bins` already."""
-    encoder = encoder_of(df, spec)
+def fit_checked(
+    df: DataFrame, spec: FeatureSpec, settings: TreeSettings | None = None, encoder: PipelineModel | None = None
+) -> PipelineModel:
+    """:func:`fit` without its check, for rows whose values passed :func:`check_bins` already.
+
+    Vocabularies are learned from ``df`` unless an ``encoder`` that has them is given.
+    """
+    encoder = encoder or encoder_of(df, spec)
     return PipelineModel(stages=[*encoder.stages, decision_tree(spec, settings).fit(encoder.transform(df))])
 
 
@@ -144,6 +149,17 @@ def encoder_of(df: DataFrame, spec: FeatureSpec) -> PipelineModel:
     return PipelineModel(stages=[index_categories(spec).fit(df), assemble(spec)])
 
 
+def counted_encoder(counts: Mapping[str, Mapping[str, int]], spec: FeatureSpec) -> PipelineModel:
+    """What :func:`encoder_of` learns from rows in which each column's values occur ``counts`` times."""
+    names = zip([*spec.categorical, spec.label], [*spec.index_columns, spec.label_index])
+    indexers = []
+    for column, index in names:
+        seen = counts.get(column, {})
+        ordered = sorted(seen, key=lambda value: (-seen[value], value))
+        indexers.append(StringIndexerModel.from_labels(ordered, column, index, handleInvalid="keep"))
+    return PipelineModel(stages=[*indexers, assemble(spec)])
+
+
 def fit_encoder(df: DataFrame, spec: FeatureSpec) -> PipelineModel:
     """:func:`encoder_of`, for rows whose vocabularies may be too large to hold: that fails, naming the columns."""
     check_values(df, dict.fromkeys([*spec.categorical, spec.label], MAX_VOCABULARY))

@@ -8,13 +8,16 @@ learn vocabularies, label indices and models from the training rows only, so a
 value that only the scored rows have is unseen, as it would be in use.
 
 Splits follow a column's value, never a random draw: copies of a row stay on one
-side, and running a job again gives the same split. Several fits run at a time,
-since one fit on a small table leaves most of a cluster idle.
+side, and running a job again gives the same split. Several fits run at a time on
+a small table, since one leaves most of a cluster idle. On a large table they run
+one after another: each stores a binned copy of its rows, and several of those
+would push one another out of memory.
 """
 
 from __future__ import annotations
 
 import time
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
@@ -25,27 +28,33 @@ from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.dates import utc_month
 from tabloom.operators.distribution import materialize, rebalance, settle
+from tabloom.operators.encoding import value_counts
 from tabloom.operators.model import (
     FEATURES,
     PREDICTION,
     TreeSettings,
     check_bins,
+    counted_encoder,
     decision_tree,
     encoder_of,
     fit,
     fit_checked,
     predict,
 )
+from tabloom.session import default_parallelism
 from tabloom.spec import FeatureSpec
 
-#: Fits that run at a time.
+#: Fits that run at a time on a small table.
 PARALLEL = 4
 
+#: Rows per core from which one fit keeps a cluster busy.
+BUSY_ROWS = 400_000
+
 BACKTEST = "month date, train_rows long, test_rows long, baseline_accuracy double, test_accuracy double"
 TUNING = "max_depth int, max_bins int, mean_accuracy double, min_accuracy double, chosen boolean"
 COMPARISON = "classifier string, train_rows long, test_rows long, fit_seconds double, train_accuracy double, test_accuracy double"
@@ -61,10 +70,32 @@ def kept(df: DataFrame):
         cached.unpersist()
 
 
-def at_once(df: DataFrame, work: Callable, items: Iterable, parallel: int = PARALLEL) -> list:
-    """``work`` of every item, in order, several at a time, with the session's local properties."""
-    with ThreadPool(parallel) as pool:
-        return pool.map(inheritable_thread_target(df.sparkSession)(work), items)
+def at_once(spark: SparkSession, work: Callable, items: Iterable, rows: int) -> list:
+    """``work`` of every item, in order, with the session's local properties.
+
+    Several run at a time if ``rows``, the size of the table they read, is small.
+    """
+    busy = rows >= BUSY_ROWS * default_parallelism(spark)
+    with ThreadPool(1 if busy else PARALLEL) as pool:
+        return pool.map(inheritable_thread_target(spark)(work), items, chunksize=1)
+
+
+def earlier_counts(rows: DataFrame, columns: Sequence[str], months: Sequence) -> list[dict[str, Counter]]:
+    """For each of the ordered ``months``, how often each column's values occur in earlier ones.
+
+    One pass counts the values of every month; NULL isn't counted.
+    """
+    before = rows.filter(F.col("_month") < F.lit(months[-1]))
+    counted = value_counts(before, columns, by=["_month"]).filter(F.col("value").isNotNull()).collect()
+    of_month = defaultdict(lambda: defaultdict(Counter))
+    for month, column, value, n in counted:
+        of_month[month][column][value] = n
+    total = {c: Counter() for c in columns}
+    result = []
+    for month in months:
+        result.append(total)
+        total = {c: total[c] + of_month[month][c] for c in columns}
+    return result
 
 
 def share(condition: Column) -> Column:
@@ -84,18 +115,21 @@ def backtest(cleaned: DataFrame, spec: FeatureSpec, arrived: str, settings: Tree
     columns = spec.clean_columns(with_key=False)
     with kept(cleaned.filter(F.col(arrived).isNotNull()).select(*columns, month)) as rows:
         sizes = sorted(map(tuple, rows.groupBy("_month").count().collect()))
+        counts = []
         if len(sizes) > 1:
             check_bins(rows.filter(F.col("_month") < F.lit(sizes[-1][0])), spec, settings)
+            counts = earlier_counts(rows, [*spec.categorical, spec.label], [day for day, _ in sizes])
 
         def judge(k: int) -> tuple:
             first_day, size = sizes[k]
-            fitted = fit_checked(rows.filter(F.col("_month") < F.lit(first_day)), spec, settings)
+            training = rows.filter(F.col("_month") < F.lit(first_day))
+            fitted = fit_checked(training, spec, settings, counted_encoder(counts[k], spec))
             label = F.col(spec.label_index)
             scored = predict(fitted, rows.filter(F.col("_month") == F.lit(first_day)))
             shares = scored.agg(share(label == 0), share(label == F.col(PREDICTION))).first()
             return first_day, sum(n for _, n in sizes[:k]), size, *shares
 
-        months = at_once(rows, judge, range(1, len(sizes)))
+        months = at_once(rows.sparkSession, judge, range(1, len(sizes)), sum(n for _, n in sizes))
     return cleaned.sparkSession.createDataFrame(months, BACKTEST)
 
 
@@ -116,14 +150,14 @@ def tune_tree(
     scores: list[list[float]] = []
     with kept(cleaned.select(*spec.clean_columns(with_key=False), fold.alias("_fold"))) as rows:
         check_bins(rows, spec, replace(grid[0], max_bins=min(bins)))
-        there = {r["_fold"] for r in rows.select("_fold").distinct().collect()}
+        there = {r["_fold"]: r["count"] for r in rows.groupBy("_fold").count().collect()}
         for k in range(folds if len(there) > 1 else 0):
             if k not in there:
                 continue
             training, test = rows.filter(F.col("_fold") != k), rows.filter(F.col("_fold") == k)
             encoder = encoder_of(training, spec)
             with kept(encoder.transform(training).select(FEATURES, spec.label_index)) as encoded:
-                trees = at_once(encoded, lambda s: decision_tree(spec, s).fit(encoded), grid)
+                trees = at_once(encoded.sparkSession, lambda s: decision_tree(spec, s).fit(encoded), grid, sum(there.values()))
             scored = encoder.transform(test).select(FEATURES, spec.label_index)
             for i, tree in enumerate(trees):
                 tree.setPredictionCol(f"{PREDICTION}_{i}").setProbabilityCol("").setRawPredictionCol("")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import date, datetime
 
 import pytest
@@ -12,6 +13,7 @@ from tabloom.functions.dates import utc_month
 from tabloom.operators import model
 from tabloom.operators.cleaning import clean
 from tabloom.plans import connections, validation, viewing
+from tabloom.session import default_parallelism
 from tabloom.spec import CONNECTIONS, VIEWING, FeatureSpec
 
 SPEC = FeatureSpec(name="made up", categorical=("k",), numeric=("x",), label="y", key="id", label_first=False)
@@ -57,6 +59,41 @@ def test_backtest_learns_nothing_from_the_month_it_scores(spark):
     assert validation.backtest(table(spark, rows[:1]), SPEC, "at").count() == 0
 
 
+def test_vocabularies_from_monthly_counts_are_those_of_a_fit(spark):
+    # Made up: ties, a rare value that becomes frequent, characters beyond the first plane, a value and a label that are NULL.
+    months = [datetime(2025, m, 5) for m in (1, 2, 3)]
+    values = [["b", "a", "\uff5e", "\U0001f600", None], ["a", "c", "c", "c"], ["late"]]
+    rows = [(i, k, 1.0, None if k == "a" else k, at) for at, ks in zip(months, values) for i, k in enumerate(ks)]
+    made_up = table(spark, rows).withColumn("_month", utc_month("at"))
+    days = [at.date().replace(day=1) for at in months]
+    counts = validation.earlier_counts(made_up, ["k", "y"], days)
+    for day, seen in zip(days[1:], counts[1:]):
+        earlier = made_up.filter(F.col("_month") < F.lit(day))
+        encoded = [
+            encoder.transform(made_up).select("id", "at", "features", "y_idx").orderBy("at", "id").collect()
+            for encoder in (model.counted_encoder(seen, SPEC), model.encoder_of(earlier, SPEC))
+        ]
+        assert encoded[0] == encoded[1]
+
+
+def test_fits_on_a_large_table_run_one_after_another(spark):
+    def most_at_once(rows):
+        running, most = [], []
+
+        def work(item):
+            running.append(item)
+            time.sleep(0.05)
+            most.append(len(running))
+            running.remove(item)
+            return item
+
+        assert validation.at_once(spark, work, range(8), rows) == list(range(8))
+        return max(most)
+
+    assert most_at_once(1_000) > 1
+    assert most_at_once(validation.BUSY_ROWS * default_parallelism(spark)) == 1
+
+
 def test_tuning_equals_direct_fits(spark):
     data = sf_dir("0.001")
     got = connections.connections_tree_tuning(spark, data).orderBy("max_depth", "max_bins").collect()
