@@ -55,8 +55,8 @@ def indicator(c: ColumnOrName) -> Column:
 
 def fill_numeric_value(c: ColumnOrName, value: float = 0.0) -> Column:
     """Replace NULL and NaN by ``value``; infinities are kept."""
-    col = _col(c)
-    return F.when(is_missing(col, numeric=True), F.lit(float(value))).otherwise(col)
+    filler = F.lit(float(value))
+    return F.coalesce(F.nanvl(_col(c), filler), filler)
 
 
 def fill_categorical_value(c: ColumnOrName, value: str = UNKNOWN) -> Column:

@@ -3,8 +3,8 @@
 Cleaning never drops a row: numeric text is cast leniently and NULL/NaN become
 ``0.0``; boolean flags become 0/1 indicators; missing categories become
 ``'unknown'``; the label is never touched. :func:`clean` builds the whole step
-as one projection so Catalyst collapses it into a single codegen stage right
-after the scan, and only the columns the spec names are read from storage.
+as projections right after the scan, and only the columns the spec names are read
+from storage.
 """
 
 from __future__ import annotations
@@ -65,13 +65,26 @@ def fill_numeric(df: DataFrame, cols: Iterable[str], value: float = 0.0) -> Data
     return df.withColumns({c: fill_numeric_value(c, value) for c in cols})
 
 
+# Transient column with all cleaned numbers of a row.
+_NUMBERS = "__tabloom_numbers"
+
+
+def clean_numbers(spec: FeatureSpec) -> Column:
+    """The cleaned numeric features as one array, in the spec's order.
+
+    One expression for all of them: with dozens of columns, an expression each
+    makes generated code that is too long for the JVM to compile, and slow.
+    """
+    return F.transform(F.array(*spec.numeric), lambda text: fill_numeric_value(lenient_double(text)))
+
+
 def cleaning_exprs(spec: FeatureSpec) -> dict[str, Column]:
-    """The cleaned value of every spec column, keyed by output name."""
+    """The cleaned value of every spec column, keyed by output name, given :func:`clean_numbers`."""
     exprs: dict[str, Column] = {spec.label: F.col(spec.label)}
     for c in spec.categorical:
         exprs[c] = fill_categorical_value(c)
-    for c in spec.numeric:
-        exprs[c] = fill_numeric_value(lenient_double(c))
+    for i, c in enumerate(spec.numeric):
+        exprs[c] = F.col(_NUMBERS)[i]
     for c, out in zip(spec.boolean, spec.indicators):
         exprs[out] = indicator(lenient_boolean(c))
     return exprs
@@ -80,7 +93,7 @@ def cleaning_exprs(spec: FeatureSpec) -> dict[str, Column]:
 def clean(
     df: DataFrame, spec: FeatureSpec, with_key: bool = True, carry: Iterable[str] = ()
 ) -> DataFrame:
-    """Cast and impute every feature of ``spec`` in a single projection.
+    """Cast and impute every feature of ``spec`` in one pass.
 
     Output columns follow :meth:`FeatureSpec.clean_columns`, with the ``carry``
     columns passed through unchanged right after the key. The key (if kept)
@@ -90,7 +103,7 @@ def clean(
     names = list(spec.clean_columns(with_key=with_key))
     at = 1 if with_key and spec.key else 0
     names[at:at] = list(carry)
-    return df.select(*[exprs[n].alias(n) if n in exprs else F.col(n) for n in names])
+    return df.withColumn(_NUMBERS, clean_numbers(spec)).select(*[exprs[n].alias(n) if n in exprs else F.col(n) for n in names])
 
 
 def clean_typed(df: DataFrame, spec: FeatureSpec, with_key: bool = True) -> DataFrame:

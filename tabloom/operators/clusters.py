@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,11 +20,8 @@ from tabloom.spec import FeatureSpec
 STARTS = 3
 
 
-def points(cleaned: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """``cleaned`` with a vector ``point``: the numbers and a 0/1 slot per category value.
-
-    Every slot is divided by its standard deviation; slots that never vary are 0.
-    """
+def point_encoder(cleaned: DataFrame, spec: FeatureSpec) -> PipelineModel:
+    """What :func:`points` learns from ``cleaned``: the category values and every slot's deviation."""
     check_values(cleaned, dict.fromkeys(spec.categorical, MAX_VOCABULARY))
     slots = [f"{c}_slots" for c in spec.categorical]
     fitted = Pipeline(
@@ -37,7 +34,17 @@ def points(cleaned: DataFrame, spec: FeatureSpec) -> DataFrame:
     ).fit(cleaned)
     if not all(map(math.isfinite, fitted.stages[-1].std)):
         raise ValueError("infinite values have no distance")
-    return fitted.transform(cleaned).drop("slots", *slots, *spec.index_columns)
+    return fitted
+
+
+def points(rows: DataFrame, spec: FeatureSpec, encoder: PipelineModel | None = None) -> DataFrame:
+    """``rows`` with a vector ``point``: the numbers and a 0/1 slot per category value.
+
+    Every slot is divided by its standard deviation; slots that never vary are 0.
+    Values and deviations are learned from ``rows`` unless an ``encoder`` has them.
+    """
+    encoded = (encoder or point_encoder(rows, spec)).transform(rows)
+    return encoded.drop("slots", *(f"{c}_slots" for c in spec.categorical), *spec.index_columns)
 
 
 def distances(cleaned: DataFrame, spec: FeatureSpec, clusters: int = 50, seed: int = 42) -> DataFrame:
@@ -50,9 +57,10 @@ def distances(cleaned: DataFrame, spec: FeatureSpec, clusters: int = 50, seed: i
     """
     if cleaned.isEmpty():
         return cleaned.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    rows = points(cleaned, spec)
-    distinct = rows.groupBy(*spec.slot_sources).agg(F.first("point").alias("point"), F.count("*").cast("double").alias("weight"))
-    kept, _ = materialize(rebalance(distinct.select("point", "weight")))
+    encoder = point_encoder(cleaned, spec)
+    # Counted before they are encoded: counts are hashed, where carrying vectors would sort all rows.
+    distinct = cleaned.groupBy(*spec.slot_sources).agg(F.count("*").cast("double").alias("weight"))
+    kept, _ = materialize(rebalance(points(distinct, spec, encoder).select("point", "weight")))
     try:
         search = KMeans(k=clusters, featuresCol="point", weightCol="weight", predictionCol="cluster", maxIter=200, tol=1e-6)
         fitted = min((search.copy({search.seed: seed + i}).fit(kept) for i in range(STARTS)), key=lambda m: m.summary.trainingCost)
@@ -64,5 +72,5 @@ def distances(cleaned: DataFrame, spec: FeatureSpec, clusters: int = 50, seed: i
     apart = F.zip_with(vector_to_array("point"), "mean", lambda a, b: (a - b) * (a - b))
     distance = F.sqrt(F.aggregate(apart, F.lit(0.0), lambda total, x: total + x))
     # At most one mean per cluster.
-    placed = fitted.transform(rows).join(F.broadcast(centres), "cluster")
+    placed = fitted.transform(points(cleaned, spec, encoder)).join(F.broadcast(centres), "cluster")
     return placed.select(*cleaned.columns, "cluster", distance.alias("distance"))

@@ -20,6 +20,12 @@ def test_cleaning_reads_only_named_columns(spark):
     assert "user_id" not in scan and "country" not in scan and "ingested_at" not in scan
 
 
+def test_cleaning_casts_all_numbers_in_one_expression(spark):
+    # An expression for each of the 37 numbers makes code that the JVM won't compile.
+    plan = _plan(connections.connections_clean(spark, sf_dir("0.001")))
+    assert plan.count(" as double)") == 1
+
+
 def test_ordered_cut_pushes_its_filter_into_the_scan(spark):
     cut = first_rows(connections.connections_clean(spark, sf_dir("0.01")), 500, "conn_id")
     plan = _plan(cut)
